@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # White space removed by trimming: space, tab, line feed, vertical tab, form feed, carriage return.
 _EDGE_WS = r"^\s+|\s+$"
@@ -27,13 +28,13 @@ def clean_line(col: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col, r"^\uFEFF", ""), r"\s+$", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition (Spark has no built-in for it)."""
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_key(s: pd.Series) -> pd.Series:
     """Matching key: trimmed, NFC-composed and case-folded text."""
     def key(x):

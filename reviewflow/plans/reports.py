@@ -225,3 +225,34 @@ def review_velocity_spikes(spark: SparkSession, base: str) -> DataFrame:
 
 def repeat_reviews_same_product(spark: SparkSession, base: str) -> DataFrame:
     return A.repeat_reviews_same_product(_current(spark, base, "reviewer_id", "product_id", "review_time", "rating"))
+
+
+def near_duplicate_reviews(spark: SparkSession, base: str) -> DataFrame:
+    from reviewflow.operators.similarity import near_duplicates
+    return near_duplicates(_current(spark, base, "review_text"), threshold=0.8)
+
+
+def user_functions(spark: SparkSession, base: str) -> DataFrame:
+    """A user's scalar, aggregate and table functions registered and called from SQL."""
+    from reviewflow.functions.udfs import register_review_functions
+    register_review_functions(spark)
+    _valid_with_text(spark, base).createOrReplaceTempView("current_valid_reviews")
+    return spark.sql(USER_FUNCTIONS_SQL)
+
+
+# Calls the registered functions: star_label (scalar), rating_median (aggregate)
+# and review_words (table function, one row per word of a text).
+USER_FUNCTIONS_SQL = """
+WITH words AS (
+  SELECT r.category, w.word
+  FROM current_valid_reviews r, LATERAL review_words(r.review_text) w
+)
+SELECT c.category, c.n_reviews, m.median_rating, c.label, coalesce(w.n_words, 0) AS n_words
+FROM (
+  SELECT category, count(*) AS n_reviews, star_label(avg(rating)) AS label
+  FROM current_valid_reviews GROUP BY category
+) c
+JOIN (SELECT category, rating_median(rating) AS median_rating FROM current_valid_reviews GROUP BY category) m
+  ON c.category = m.category
+LEFT JOIN (SELECT category, count(*) AS n_words FROM words GROUP BY category) w ON c.category = w.category
+"""
