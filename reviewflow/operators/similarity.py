@@ -30,8 +30,13 @@ def shingle_sets(docs: DataFrame, text_col: str, id_col: str, k: int = 3, min_wo
     return n.select("id", F.array_sort(F.array_distinct(sh)).alias("sh"))
 
 
+def _seeded(seed: int):
+    # A one-argument lambda: Spark passes the element index as a second argument otherwise.
+    return lambda x: F.xxhash64(x, F.lit(seed))
+
+
 def _signature(sh, n_hashes: int):
-    return F.array(*[F.array_min(F.transform(sh, lambda x, s=s: F.xxhash64(x, F.lit(s)))) for s in range(n_hashes)])
+    return F.array(*[F.array_min(F.transform(sh, _seeded(s))) for s in range(n_hashes)])
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "review_text", id_col: str = "review_id",
