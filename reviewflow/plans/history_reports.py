@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewflow.operators import history as H
 from reviewflow.session import use_utc
-from reviewflow.sources.tables import read_table
+from reviewflow.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "job_event_log")
+    return spread(read_table(spark, base, "job_event_log"))
 
 
 def job_history_report(spark: SparkSession, base: str) -> DataFrame:

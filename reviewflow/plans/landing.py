@@ -18,12 +18,12 @@ from reviewflow.operators import topics as T
 from reviewflow.operators.ratings import avg_rating_per_category, valid_category_ratings
 from reviewflow.session import fresh_dir, use_utc
 from reviewflow.sources import files, topics as topic_io, warehouse
-from reviewflow.sources.tables import read_table
+from reviewflow.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "review_lines")
+    return spread(read_table(spark, base, "review_lines"))
 
 
 def review_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -31,12 +31,18 @@ def review_parse(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_validate(spark: SparkSession, base: str, rejects_path: str | None = None) -> DataFrame:
-    """Every non-blank line with its first failing reason; rejects are quarantined to a Parquet folder."""
+    """Every non-blank line with its first failing reason; rejects are quarantined to a Parquet folder.
+
+    Lines are parsed once: the outcome is written partitioned by ``quarantined``,
+    so the rejects table is the ``quarantined=true`` partition and the result is
+    read back from the same files.
+    """
     out = R.validate_reviews(R.parse_review_lines(_lines(spark, base)))
-    out = out.select("file_name", "line_no", "reason", "category", "rating")
-    target = rejects_path or fresh_dir(spark, "review-rejects")
-    out.filter(F.col("reason").isNotNull()).write.mode("append").parquet(target)
-    return out
+    out = out.select("file_name", "line_no", "reason", "category", "rating",
+                     F.col("reason").isNotNull().alias("quarantined"))
+    target = rejects_path or fresh_dir(spark, "review-outcomes")
+    out.write.mode("errorifexists").partitionBy("quarantined").parquet(target)
+    return spark.read.parquet(target).select("file_name", "line_no", "reason", "category", "rating")
 
 
 def review_reject_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -90,10 +96,17 @@ def files_to_topic_messages(lines: DataFrame) -> DataFrame:
 
 def publish_review_files(spark: SparkSession, lines: DataFrame, topic_path: str, rejects_path: str,
                          max_bytes: int = T.MAX_MESSAGE_BYTES, servers: str | None = None) -> DataFrame:
-    """Validate, encode, route oversized messages to rejects, publish the rest; returns what was sent."""
-    msgs = T.size_guard(files_to_topic_messages(lines), max_bytes)
-    msgs.filter(~F.col("accepted")).drop("accepted").write.mode("append").parquet(rejects_path)
-    sent = msgs.filter("accepted").drop("accepted", "size_bytes")
+    """Validate, encode, route oversized messages to rejects, publish the rest; returns what was sent.
+
+    Lines are parsed and encoded once into an outbox partitioned by ``accepted``;
+    rejects and the published messages are both read from it.
+    """
+    outbox = rejects_path.rstrip("/") + "-outbox"
+    T.size_guard(files_to_topic_messages(lines), max_bytes).write.mode("errorifexists").partitionBy("accepted").parquet(outbox)
+    boxed = spark.read.schema("file_name string, line_no bigint, key binary, value binary, size_bytes bigint, "
+                              "accepted boolean").parquet(outbox)
+    boxed.filter(~F.col("accepted")).drop("accepted").write.mode("append").parquet(rejects_path)
+    sent = boxed.filter("accepted").drop("accepted", "size_bytes")
     if servers:
         topic_io.write_kafka(sent, servers, "reviews")
     else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewflow.operators import reviews as R
 from reviewflow.operators import topics as T
 from reviewflow.session import fresh_dir, use_utc
-from reviewflow.sources.tables import read_table
+from reviewflow.sources.tables import read_table, spread
 
 REVIEWS_TOPIC = "reviews"
 VOTES_TOPIC = "review-votes"
@@ -18,7 +18,7 @@ VOTES_TOPIC = "review-votes"
 
 def _messages(spark: SparkSession, base: str, topic: str | None = None) -> DataFrame:
     use_utc(spark)
-    df = read_table(spark, base, "topic_messages")
+    df = spread(read_table(spark, base, "topic_messages"))
     return df.filter(F.col("topic") == topic) if topic else df
 
 
