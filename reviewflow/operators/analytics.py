@@ -134,8 +134,8 @@ def top_products_per_category(reviews: DataFrame, k: int = 3, min_reviews: int =
     return top.select("category", F.col("rank").cast("int"), "product_id", "n_reviews", "avg_rating")
 
 
-def product_rating_trail(reviews: DataFrame, window: int = 5) -> DataFrame:
-    """Per product, in (review_time, review_id) order: position, previous rating, moving mean of the last ``window``."""
+def product_rating_trail_window(reviews: DataFrame, window: int = 5) -> DataFrame:
+    """Plain window form of ``product_rating_trail``: one window task per product."""
     w = Window.partitionBy("product_id").orderBy("review_time", "review_id")
     return reviews.select(
         "review_id", "product_id", "review_time", "rating",
@@ -145,6 +145,47 @@ def product_rating_trail(reviews: DataFrame, window: int = 5) -> DataFrame:
     ).withColumn("running_count", F.col("seq_no"))
 
 
+def product_rating_trail(reviews: DataFrame, window: int = 5) -> DataFrame:
+    """Per product, in (review_time, review_id) order: position, previous rating, moving mean of the last ``window``.
+
+    A product with a large share of all reviews must not become one window
+    task, so rows are numbered within (product, UTC day) blocks. A small
+    table with one row per product-day carries, for every block, the number
+    of earlier reviews and the last ``window - 1`` ratings before it; those
+    complete the block-local position, previous rating and moving mean.
+    """
+    tail = window - 1
+    r = reviews.select("review_id", "product_id", "review_time", "rating",
+                       F.unix_date(F.to_date("review_time")).alias("_blk"))
+    wb = Window.partitionBy("product_id", "_blk").orderBy("review_time", "review_id")
+    r = (r.withColumn("_pos", F.row_number().over(wb))
+          .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("product_id", "_blk")))
+          .withColumn("_lag", F.lag("rating").over(wb))
+          .withColumn("_sum", F.sum("rating").over(wb.rowsBetween(-tail, 0))))
+    ends = r.filter(F.col("_pos") > F.col("_n") - tail)
+    blocks = ends.groupBy("product_id", "_blk").agg(
+        F.max("_n").alias("_n"),
+        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "rating"))), lambda x: x["rating"]).alias("_tail"))
+    # One row per reviewed product-day: a bounded window per product.
+    wp = Window.partitionBy("product_id").orderBy("_blk")
+    blocks = blocks.select(
+        "product_id", "_blk",
+        F.coalesce(F.sum("_n").over(wp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.flatten(F.collect_list("_tail").over(wp.rowsBetween(-tail, -1))).alias("_before"))
+    j = r.join(blocks, ["product_id", "_blk"])
+    need = F.greatest(F.lit(0), F.lit(window) - F.col("_pos"))
+    carried = F.slice(F.reverse("_before"), 1, F.greatest(need, F.lit(1)))
+    carried = F.when(need > 0, carried).otherwise(F.array().cast("array<double>"))
+    carried_sum = F.aggregate(carried, F.lit(0.0), lambda acc, x: acc + x)
+    local_n = F.least(F.col("_pos"), F.lit(window))
+    moving = (F.col("_sum") + carried_sum) / (local_n + F.size(carried))
+    prev = F.when(F.col("_pos") > 1, F.col("_lag")).otherwise(F.element_at("_before", -1))
+    seq = (F.col("_off") + F.col("_pos")).cast("bigint")
+    return j.select("review_id", "product_id", "review_time", "rating", seq.alias("seq_no"),
+                    F.when(F.size("_before") > 0, prev).otherwise(F.col("_lag")).alias("prev_rating"),
+                    moving.alias("moving_avg"), seq.alias("running_count"))
+
+
 def most_reviewed(reviews: DataFrame, key: str, k: int = 10, extra_distinct: str | None = None) -> DataFrame:
     """Top ``k`` keys by review count, ties broken by key; a per-partition top-k then a merge."""
     aggs = [F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("avg_rating")]
