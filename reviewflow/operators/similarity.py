@@ -1,7 +1,7 @@
 """Near-duplicate review texts by MinHash with banding (locality-sensitive hashing).
 
 Texts become sets of word 3-shingles (64-bit hashes). ``bands * rows`` MinHash
-values are computed JVM-side with seeded xxhash64; two texts become a
+values are computed per set with numpy (``functions.minhash``); two texts become a
 candidate pair when all ``rows`` values of some band agree. With 20 bands of
 5 rows a pair of Jaccard similarity 0.8 is found with probability 0.9996 and
 one of 0.5 with 0.47; every candidate's similarity is then computed exactly
@@ -18,25 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.functions.minhash import shingles_udf, signature_udf
 from reviewflow.functions.text import norm_text, word_count
 
 
 def shingle_sets(docs: DataFrame, text_col: str, id_col: str, k: int = 3, min_words: int = 30) -> DataFrame:
     """(id, sh) with sh the sorted distinct hashes of the text's k-word shingles; texts under ``min_words`` dropped."""
     n = docs.select(F.col(id_col).alias("id"), norm_text(F.col(text_col)).alias("t"))
-    n = n.filter(word_count(F.col("t")) >= min_words).withColumn("w", F.split("t", " "))
-    idx = F.sequence(F.lit(0), F.size("w") - k)
-    sh = F.transform(idx, lambda i: F.xxhash64(F.concat_ws(" ", F.slice(F.col("w"), i + 1, k))))
-    return n.select("id", F.array_sort(F.array_distinct(sh)).alias("sh"))
-
-
-def _seeded(seed: int):
-    # A one-argument lambda: Spark passes the element index as a second argument otherwise.
-    return lambda x: F.xxhash64(x, F.lit(seed))
-
-
-def _signature(sh, n_hashes: int):
-    return F.array(*[F.array_min(F.transform(sh, _seeded(s))) for s in range(n_hashes)])
+    n = n.filter(word_count(F.col("t")) >= min_words)
+    return n.select("id", shingles_udf(k)(F.col("t")).alias("sh"))
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "review_text", id_col: str = "review_id",
@@ -46,7 +36,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "review_text", id_col: str
     sets = sets.withColumn("set_key", F.xxhash64(F.col("sh")))
     # One representative per distinct shingle set.
     reps = sets.groupBy("set_key").agg(F.first("sh").alias("sh"), F.size(F.first("sh")).alias("n"))
-    sig = reps.withColumn("sig", _signature(F.col("sh"), bands * rows))
+    sig = reps.withColumn("sig", signature_udf(bands * rows)(F.col("sh")))
     banded = sig.select("set_key", F.posexplode(F.array(*[
         F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
