@@ -13,7 +13,7 @@ _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Non-finite spellings accepted in quoted ratings.
-_SPECIAL_TEXT = ("NaN", "Infinity", "+Infinity", "-Infinity")
+_SPECIAL_TEXT = ("NaN", "Infinity")
 
 
 def parse(text: Column) -> Column:

@@ -37,6 +37,7 @@ def test_retention_matches_brute_force(spark, sf):
 
 def test_dedup_and_summary_on_odd_messages(spark):
     ts = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up messages for the test.
     rows = [
         (b"k", b"v", "t", 0, 0, ts, 0), (b"k", b"v", "t", 0, 0, ts, 0),   # repeated at one offset
         (b"k", b"v", "t", 0, 2, ts, 0),                                   # producer retry after a gap
@@ -53,6 +54,7 @@ def test_dedup_and_summary_on_odd_messages(spark):
 
 def test_decode_strict_types(spark):
     ts = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up payloads for the test, including bytes that are not UTF-8.
     vals = [b'{"review_id": 1, "rating": "4", "category": "A", "event_time": "2024-01-02T03:04:05.678Z"}',
             b'\xff\xfe', b'null', b'{"review_id": 2, "rating": 4.5}']
     df = _msgs(spark, [(b"p", v, "reviews", 0, i, ts, 0) for i, v in enumerate(vals)])
