@@ -111,7 +111,35 @@ SELECT band, count(*) AS n_reviews, count(DISTINCT product_id) AS n_products, av
 FROM b GROUP BY band
 """
 
+KEYED_SNAPSHOT_SQL = """
+WITH puts AS (SELECT row_key, family, qualifier, value, cell_ts, seq FROM review_cells WHERE op = 'Put'),
+cd AS (SELECT row_key, family, qualifier, max(cell_ts) AS t FROM review_cells WHERE op = 'DeleteColumn'
+       GROUP BY row_key, family, qualifier),
+fd AS (SELECT row_key, family, max(cell_ts) AS t FROM review_cells WHERE op = 'DeleteFamily' GROUP BY row_key, family),
+vis AS (
+  SELECT p.row_key, p.family, p.qualifier, p.value, p.cell_ts, p.seq
+  FROM puts p
+  LEFT JOIN cd ON cd.row_key = p.row_key AND cd.family = p.family AND cd.qualifier = p.qualifier
+  LEFT JOIN fd ON fd.row_key = p.row_key AND fd.family = p.family
+  WHERE (cd.t IS NULL OR p.cell_ts > cd.t) AND (fd.t IS NULL OR p.cell_ts > fd.t)
+)
+SELECT row_key, family, qualifier, value, timezone('UTC', cell_ts) AS cell_ts FROM vis
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY cell_ts DESC, seq DESC) = 1
+"""
+
+TOPIC_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS n_messages,
+       max("offset") - min("offset") + 1 - count(*) AS n_missing,
+       CAST(sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS BIGINT) AS n_bytes,
+       timezone('UTC', min("timestamp")) AS min_ts, timezone('UTC', max("timestamp")) AS max_ts,
+       count(*) FILTER (WHERE key IS NULL) AS n_null_keys, count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM d GROUP BY topic, "partition"
+"""
+
 ORACLE_SQL = {
+    "keyed_snapshot": KEYED_SNAPSHOT_SQL,
+    "topic_summary": TOPIC_SUMMARY_SQL,
     "avg_rating_per_category": AVG_RATING_PER_CATEGORY_SQL,
     "distinct_reviewers_per_category": DISTINCT_REVIEWERS_PER_CATEGORY_SQL,
     "rating_distribution": RATING_DISTRIBUTION_SQL,
