@@ -22,6 +22,15 @@ PRICE_BANDS = [("0-10", 0.0, 10.0), ("10-25", 10.0, 25.0), ("25-50", 25.0, 50.0)
                ("50-100", 50.0, 100.0), ("100+", 100.0, None)]
 
 
+# Largest dimension table (rows) broadcast to every task after counting it.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint only after counting: a side over ``max_rows`` is left to a shuffle join."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def _bands(spark: SparkSession, bands) -> DataFrame:
     rows = [(name, float(lo), None if hi is None else float(hi), i == len(bands) - 1)
             for i, (name, lo, hi) in enumerate(bands)]
@@ -294,8 +303,8 @@ def category_tree_rollup(reviews: DataFrame, products: DataFrame, tree: DataFram
     """Review counts and mean rating for every taxonomy node, counting all descendants' reviews."""
     closure = taxonomy_ancestors(tree)
     rp = reviews.select("product_id", "rating").join(products.select("product_id", "category_id"), "product_id")
-    # The closure has (nodes x depth) rows: a dimension-sized table.
-    up = rp.join(F.broadcast(closure), "category_id", "inner")
+    # The closure has (nodes x depth) rows; it is broadcast only when its counted size is small.
+    up = rp.join(broadcast_if_small(closure), "category_id", "inner")
     agg = up.groupBy(F.col("ancestor_id").alias("category_id")).agg(
         F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("product_id").alias("n_products"),
         F.avg("rating").alias("avg_rating"))
