@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from reviewflow.llm.tables import read
+from reviewflow.llm.tables import read, stored
 from reviewflow.llm.word_hashes import mixed
 
 Q = 10
@@ -164,7 +164,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage; rows without a doc_id stay."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaking = stored(leaks(docs, benchmark).select("doc_id").distinct(), "leaking")
+    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -104,6 +104,7 @@ def mixed(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The texts of the mix: ``docs`` with ``copies``, the number of times to repeat each; others go."""
     taken = mixed(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
+    taken = stored(taken, "taken")
     return docs.drop("copies").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 

@@ -127,7 +127,9 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """
     several = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     entries = stored(entries.join(several.select("bucket", "hub"), "bucket"), "entries")
-    shingles = texts.join(entries.select("doc_id").distinct(), "doc_id").select("doc_id", text_shingles("text").alias("shingles"))
+    # Spark knows the size of a stored table, so a small one spares the texts a shuffle.
+    compared = stored(entries.select("doc_id").distinct(), "compared")
+    shingles = texts.join(compared, "doc_id").select("doc_id", text_shingles("text").alias("shingles"))
     shingles = stored(shingles.withColumn("size", F.octet_length("shingles")), "shingles")
     sizes = shingles.select("doc_id", "size")
     edges = stored(verified(entries.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
@@ -175,9 +177,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates: the one with the smallest doc_id."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    """``docs`` with one document of each class of near-duplicates: the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    """
+    ids = stored(near_duplicate_classes(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.min("class_id").alias("class_id")), "classes")
+    gone = stored(ids.where("doc_id != class_id").select("doc_id"), "gone")
+    repeated = stored(ids.where("n > 1").select("doc_id"), "repeated")
+    left = docs.join(gone, "doc_id", "left_anti")
+    return (left.join(repeated, "doc_id", "left_anti")
+            .unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+            .select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
