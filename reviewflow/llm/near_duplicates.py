@@ -27,8 +27,8 @@ SIMILARITY = 0.8
 SKETCHES = 16
 DRAWN = 4
 BLOCK = 1 << 16
-# Texts of a mixed bucket are compared with so many hubs at a time.
-HUBS = 50
+# Texts of a mixed bucket are compared with so many hubs at first, and with HUBS times as many in each later step.
+HUBS = 4
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -121,8 +121,8 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) of texts linked by similarity; ``entries`` has (bucket, doc_id).
 
     First every text of a bucket is compared with the bucket's first, its hub. Where that
-    leaves a bucket with several components, its texts are compared with the next ``HUBS``
-    texts of other components, and so on until each pair of a bucket is linked or compared.
+    leaves a bucket with several components, its texts are compared with the next few
+    texts of other components, then with more, and so on until each pair of a bucket is linked or compared.
     So large groups of copies cost one comparison a text, and no link is lost.
     """
     several = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
@@ -135,6 +135,7 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     edges = stored(verified(entries.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
                             .distinct(), shingles), "links")
     rest = entries.where("doc_id > hub").select("bucket", "doc_id").join(sizes, "doc_id")
+    hubs_wanted = HUBS
     while True:
         groups = stored(components(edges), "groups")
         named = (rest.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -145,12 +146,13 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
         named = stored(named.join(mixed_up, "bucket"), "entries")
         if named.isEmpty():
             return groups
-        hubs = stored(named.withColumn("place", in_order).where(f"place <= {HUBS}"), "hubs")
+        hubs = stored(named.withColumn("place", in_order).where(f"place <= {hubs_wanted}"), "hubs")
         pairs = hubs.alias("x").join(named.alias("y"), F.expr(f"""
             x.bucket = y.bucket AND x.doc_id < y.doc_id AND x.component != y.component
             AND least(x.size, y.size) >= {SIMILARITY} * greatest(x.size, y.size)"""))
         pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         edges = stored(edges.union(verified(pairs, shingles)), "links")
+        hubs_wanted *= HUBS
         rest = named.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component")
 
 
