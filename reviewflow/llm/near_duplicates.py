@@ -82,16 +82,16 @@ def text_shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
                         for words in hashed_texts(column, lower=True)], pa.binary())
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
+def aligned_similarity(a: np.ndarray, b: np.ndarray, banded: bool = True) -> float:
     """Shingles that the best alignment of two texts pairs, as a share of all shingles of both.
 
     Shingles are distinct, so the alignment is the longest run of common shingles that
-    rises in both texts. Pairs outside the band are left out: at ``SIMILARITY`` no
-    alignment can shift further than the number of unpaired shingles it allows.
+    rises in both texts. If ``banded``, pairs outside the band are left out: at ``SIMILARITY``
+    no alignment can shift further than the number of unpaired shingles it allows.
     """
     band = (len(a) + len(b)) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(i - j) <= band
+    near = np.abs(i - j) <= (band if banded else np.inf)
     j = j[near][np.argsort(i[near])]
     if (j[1:] > j[:-1]).all():
         paired = len(j)
@@ -110,11 +110,17 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
                      for x, y in zip(a, b)], pa.float64())
 
 
-def verified(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough; ``shingles`` has (doc_id, shingles)."""
+@F.arrow_udf(DoubleType())
+def full_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([aligned_similarity(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32), banded=False)
+                     for x, y in zip(a, b)], pa.float64())
+
+
+def with_shingles(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the shingles sa and sb of both; ``shingles`` has (doc_id, shingles)."""
     left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     right = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    return (pairs.join(right, "b").join(left, "a").where(similarity("sa", "sb") >= SIMILARITY).select("a", "b"))
+    return pairs.join(right, "b").join(left, "a")
 
 
 def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
@@ -123,7 +129,9 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     First every text of a bucket is compared with the bucket's first, its hub. Where that
     leaves a bucket with several components, its texts are compared with the next few
     texts of other components, then with more, and so on until each pair of a bucket is linked or compared.
-    So large groups of copies cost one comparison a text, and no link is lost.
+    So large groups of copies cost one comparison a text, and no link is lost. One minus
+    the similarity is a metric, so texts whose likeness to the hub differs by more than
+    1 - ``SIMILARITY`` cannot be linked and are not compared.
     """
     several = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     entries = stored(entries.join(several.select("bucket", "hub"), "bucket"), "entries")
@@ -132,9 +140,11 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     shingles = texts.join(compared, "doc_id").select("doc_id", text_shingles("text").alias("shingles"))
     shingles = stored(shingles.withColumn("size", F.octet_length("shingles")), "shingles")
     sizes = shingles.select("doc_id", "size")
-    edges = stored(verified(entries.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-                            .distinct(), shingles), "links")
-    rest = entries.where("doc_id > hub").select("bucket", "doc_id").join(sizes, "doc_id")
+    to_hubs = entries.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    to_hubs = stored(with_shingles(to_hubs, shingles).select("a", "b", full_similarity("sa", "sb").alias("near")), "to-hubs")
+    edges = to_hubs.where(F.col("near") >= SIMILARITY).select("a", "b")
+    rest = (entries.join(to_hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "near"), ["hub", "doc_id"])
+            .select("bucket", "doc_id", "near").join(sizes, "doc_id"))
     hubs_wanted = HUBS
     while True:
         groups = stored(components(edges), "groups")
@@ -149,9 +159,11 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
         hubs = stored(named.withColumn("place", in_order).where(f"place <= {hubs_wanted}"), "hubs")
         pairs = hubs.alias("x").join(named.alias("y"), F.expr(f"""
             x.bucket = y.bucket AND x.doc_id < y.doc_id AND x.component != y.component
+            AND abs(x.near - y.near) <= {1 - SIMILARITY + 1e-9}
             AND least(x.size, y.size) >= {SIMILARITY} * greatest(x.size, y.size)"""))
         pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-        edges = stored(edges.union(verified(pairs, shingles)), "links")
+        edges = stored(edges.union(
+            with_shingles(pairs, shingles).where(similarity("sa", "sb") >= SIMILARITY).select("a", "b")), "links")
         hubs_wanted *= HUBS
         rest = named.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component")
 
