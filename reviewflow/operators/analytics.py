@@ -346,13 +346,14 @@ def lower_median_by_group(df: DataFrame, group: str, value: str) -> DataFrame:
 
     Counting (group, value) pairs first bounds the sorted data by the number
     of distinct values rather than rows; the cumulative count then finds the
-    k-th value with k = ceil(n / 2).
+    k-th value with k = floor((n + 1) / 2).
     """
     hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(group).orderBy(value)
     cum = hist.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     cum = cum.withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
-    hit = cum.filter((F.col("_cum") >= (F.col("_n") + 1) / 2) & (F.col("_cum") - F.col("_c") < (F.col("_n") + 1) / 2))
+    middle = F.floor((F.col("_n") + 1) / 2)
+    hit = cum.filter((F.col("_cum") >= middle) & (F.col("_cum") - F.col("_c") < middle))
     return hit.select(group, F.col(value).alias("median"))
 
 
