@@ -17,13 +17,17 @@ _SPECIAL_TEXT = ("NaN", "Infinity")
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text to a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text to a variant; null when the whole text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the only element of an array.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.variant_get(values, "$[1]", "variant").isNull(), F.variant_get(values, "$[0]", "variant"))
 
 
 def is_object(text: Column, v: Column) -> Column:
     """True when the text parsed and its top-level value is an object."""
-    return F.coalesce(v.isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
+    return F.coalesce(v.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def _path(field: str) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewflow.functions.jsonfields import is_object, parse
+
 # The fields the history reports use; everything else in an event is ignored.
 EVENT_SCHEMA = (
     "Event string, `App Name` string, Timestamp bigint, `Job ID` bigint, `Submission Time` bigint, "
@@ -18,7 +20,7 @@ def parse_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse event lines with a fixed schema; ``valid`` is false for lines that are not JSON objects."""
     ev = F.from_json(F.col(line_col), EVENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     out = lines.withColumn("_e", ev)
-    valid = F.col("_e").isNotNull() & F.col("_e._corrupt").isNull() & F.ltrim(F.col(line_col)).startswith("{")
+    valid = F.col("_e").isNotNull() & F.col("_e._corrupt").isNull() & is_object(F.col(line_col), parse(F.col(line_col)))
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
