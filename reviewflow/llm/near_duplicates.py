@@ -162,8 +162,9 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
             AND abs(x.near - y.near) <= {1 - SIMILARITY + 1e-9}
             AND least(x.size, y.size) >= {SIMILARITY} * greatest(x.size, y.size)"""))
         pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-        edges = stored(edges.union(
-            with_shingles(pairs, shingles).where(similarity("sa", "sb") >= SIMILARITY).select("a", "b")), "links")
+        # The components found so far stand for their links, so joining them takes few steps.
+        links = with_shingles(pairs, shingles).where(similarity("sa", "sb") >= SIMILARITY).select("a", "b")
+        edges = groups.where("node != component").toDF("a", "b").union(links)
         hubs_wanted *= HUBS
         rest = named.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component")
 
