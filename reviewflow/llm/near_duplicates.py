@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType
 
 from reviewflow.llm.components import components
 from reviewflow.llm.tables import read, stored
@@ -123,28 +123,42 @@ def with_shingles(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a")
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def shingle_values(packed: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(x.as_py(), np.int32) for x in packed], pa.list_(pa.int32()))
+
+
+def own_shingles(shingles: DataFrame) -> DataFrame:
+    """(doc_id, own): how many shingles of a text no other text has, where there are any."""
+    each = shingles.select("doc_id", F.explode(shingle_values("shingles")).alias("shingle"))
+    alone = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    return alone.groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) of texts linked by similarity; ``entries`` has (bucket, doc_id).
 
     First every text of a bucket is compared with the bucket's first, its hub. Where that
-    leaves a bucket with several components, its texts are compared with the next few
-    texts of other components, then with more, and so on until each pair of a bucket is linked or compared.
-    So large groups of copies cost one comparison a text, and no link is lost. One minus
-    the similarity is a metric, so texts whose likeness to the hub differs by more than
-    1 - ``SIMILARITY`` cannot be linked and are not compared.
+    leaves a bucket with several components, a few of its texts are compared with those of
+    other components, then more, and so on until each pair of a bucket is linked, compared
+    or ruled out. So large groups of copies cost few comparisons a text, and no link is lost.
+
+    Texts with the smallest share of shingles of their own link to the most others and come
+    first. Two bounds rule pairs out: texts cannot pair more shingles than either shares with
+    any other text, and, as one minus the similarity is a metric, linked texts differ in their
+    likeness to the hub by at most 1 - ``SIMILARITY``.
     """
     several = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     entries = stored(entries.join(several.select("bucket", "hub"), "bucket"), "entries")
     # Spark knows the size of a stored table, so a small one spares the texts a shuffle.
     compared = stored(entries.select("doc_id").distinct(), "compared")
     shingles = texts.join(compared, "doc_id").select("doc_id", text_shingles("text").alias("shingles"))
-    shingles = stored(shingles.withColumn("size", F.octet_length("shingles")), "shingles")
-    sizes = shingles.select("doc_id", "size")
+    shingles = stored(shingles.withColumn("size", F.expr("octet_length(shingles) div 4")), "shingles")
     to_hubs = entries.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     to_hubs = stored(with_shingles(to_hubs, shingles).select("a", "b", full_similarity("sa", "sb").alias("near")), "to-hubs")
     edges = to_hubs.where(F.col("near") >= SIMILARITY).select("a", "b")
     rest = (entries.join(to_hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "near"), ["hub", "doc_id"])
-            .select("bucket", "doc_id", "near").join(sizes, "doc_id"))
+            .select("bucket", "doc_id", "near").join(shingles.select("doc_id", "size"), "doc_id"))
     hubs_wanted = HUBS
     while True:
         groups = stored(components(edges), "groups")
@@ -152,21 +166,26 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
                  .withColumn("component", F.coalesce("component", "doc_id")))
         mixed_up = (named.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"))
                     .where("c < d").select("bucket"))
-        in_order = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
         named = stored(named.join(mixed_up, "bucket"), "entries")
         if named.isEmpty():
             return groups
+        own = own_shingles(shingles.join(named.select("doc_id").distinct(), "doc_id"))
+        named = (named.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+                 .where(f"size - own >= {SIMILARITY} * size")
+                 .withColumn("rank", F.struct((F.col("own") / F.col("size")).alias("share"), "doc_id")))
+        named = stored(named, "linkable")
+        in_order = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
         hubs = stored(named.withColumn("place", in_order).where(f"place <= {hubs_wanted}"), "hubs")
         pairs = hubs.alias("x").join(named.alias("y"), F.expr(f"""
-            x.bucket = y.bucket AND x.doc_id < y.doc_id AND x.component != y.component
+            x.bucket = y.bucket AND x.rank < y.rank AND x.component != y.component
             AND abs(x.near - y.near) <= {1 - SIMILARITY + 1e-9}
-            AND least(x.size, y.size) >= {SIMILARITY} * greatest(x.size, y.size)"""))
+            AND least(x.size - x.own, y.size - y.own) * {1 + SIMILARITY} >= {SIMILARITY} * (x.size + y.size)"""))
         pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
         # The components found so far stand for their links, so joining them takes few steps.
         links = with_shingles(pairs, shingles).where(similarity("sa", "sb") >= SIMILARITY).select("a", "b")
         edges = groups.where("node != component").toDF("a", "b").union(links)
         hubs_wanted *= HUBS
-        rest = named.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component")
+        rest = named.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component", "own", "rank")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
