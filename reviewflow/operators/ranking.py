@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewflow.session import fresh_dir
+
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank", salt_buckets: int = 32,
@@ -32,12 +34,16 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     """Positions 1..n over the whole input without moving it into one task.
 
     Range-partitions on the sort key, numbers rows within each partition, and
-    adds the row counts of all earlier partitions. The offsets table has one
+    adds the row counts of all earlier partitions. The partitioned rows are stored
+    once, as Spark samples new range bounds whenever it repeats the partitioning. The offsets table has one
     row per partition, so broadcasting it is bounded by the partition count.
     ``order`` must be a total order.
     """
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    path = fresh_dir(df.sparkSession, "ranged")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     w = Window.partitionBy("_pid").orderBy(*order)
     local = ranged.withColumn("_pos", F.row_number().over(w))
     counts = local.groupBy("_pid").agg(F.max("_pos").alias("_n"))

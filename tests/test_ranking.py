@@ -23,3 +23,10 @@ def test_global_rank_equals_window(spark):
     got = global_rank(df, order, num_partitions=6).select("id", "rank")
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("id", "rank")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_global_rank_numbers_many_keys_once(spark):
+    df = spark.range(0, 200_000).selectExpr("id", "xxhash64(id) AS v", "repeat('x', int(id % 50)) AS extra")
+    ranked = global_rank(df, [F.col("v").asc(), F.col("id").asc()], num_partitions=8).select("rank", "id")
+    got = ranked.agg(F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(got) == (200_000, 200_000, 1, 200_000)
