@@ -95,17 +95,21 @@ class Passages:
     def find(self, text: str) -> list[dict]:
         """The items found in a text, with the stretch found and the fewest edits of any window."""
         best: dict[int, list[int]] = {}
+        # Beyond its ends the text has characters that equal none, so the band is whole there too.
+        margin = "\0" * (2 * WINDOW)
+        padded = margin + text + margin
         for window, first in self.regions(text):
             item, passage = self.windows[window]
             allowed = int(self.edits[window])
-            start = max(0, first - allowed)
-            region = text[start:first + 3 * (allowed + 1) + len(passage)]
+            start = first - allowed
+            region = padded[start + len(margin):first + 3 * (allowed + 1) + len(passage) + len(margin)]
             exact = region.find(passage)
             edits = 0 if exact >= 0 else fewest_edits(passage, region, allowed)
             if edits <= allowed:
                 start += max(0, exact)
-                old = best.setdefault(item, [start, start + len(passage), edits])
-                best[item] = [min(old[0], start), max(old[1], start + len(passage)), min(old[2], edits)]
+                start, end = max(0, start), min(len(text), start + len(passage))
+                old = best.setdefault(item, [start, end, edits])
+                best[item] = [min(old[0], start), max(old[1], end), min(old[2], edits)]
         return [{"item_id": k, "start": s, "end": e, "edits": n} for k, (s, e, n) in sorted(best.items())]
 
 

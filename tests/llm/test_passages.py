@@ -32,3 +32,12 @@ def test_benchmark_passages_are_found_with_small_edits(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks(docs, benchmark).collect()} == {(1, 9), (2, 9), (None, 9)}
     assert {r["doc_id"] for r in without_leaks(docs, benchmark).collect()} == {3, 4, 5, None}
     assert without_leaks(docs, benchmark.limit(0)).count() == 6
+
+
+def test_benchmark_items_with_a_letter_missing_at_the_edge_of_a_text(spark):
+    item = " ".join(words("edge", 22))[:110]
+    rest = " ".join(words("rest", 60))
+    texts = [item[1:] + " " + rest, rest + " " + item[:-1], item[:50] + item[51:], item[1:], item[:-1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["edits"] for r in found} == {i: 1 for i in range(5)}
