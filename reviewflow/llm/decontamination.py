@@ -2,8 +2,8 @@
 
 A benchmark passage with at most e edits shares at least m + 1 - q * (e + 1) character
 q-grams with its source of m characters, all within e diagonals of each other. Shared
-q-grams are counted in overlapping bands of diagonals; bands that reach the bound are
-verified by a banded alignment.
+q-grams are counted in overlapping bands of diagonals, for every window of an item;
+windows that reach the bound are verified by a banded alignment.
 """
 
 from __future__ import annotations
@@ -50,30 +50,32 @@ def grams(text: str) -> np.ndarray:
     return mixed(eight[:-2] * power[2] + two[8:])
 
 
+def codes(text: str) -> np.ndarray:
+    """The characters of a text as numbers above 0."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint32(1)
+
+
 class Passages:
-    """Windows of benchmark items, indexed by q-gram."""
+    """Benchmark items, indexed by q-gram."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.windows: list[tuple[int, str]] = []
-        for item, text in items:
-            for start in range(0, max(1, len(text) - WINDOW // 2), WINDOW // 2):
-                start = max(0, min(start, len(text) - WINDOW))
-                self.windows.append((item, text[start:start + WINDOW]))
-        found = [grams(text) for _, text in self.windows]
+        self.items = [(item, codes(text)) for item, text in items]
+        found = [grams(text) for _, text in items]
         size = [len(x) for x in found]
         keys = np.concatenate(found)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.window = np.repeat(np.arange(len(size)), size)[order]
+        self.item = np.repeat(np.arange(len(size)), size)[order]
         self.offset = np.concatenate([np.arange(n) for n in size])[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[(self.keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-        lengths = np.array([len(text) for _, text in self.windows])
-        self.edits = (lengths * EDITS).astype(np.int64)
-        self.least = np.maximum(1, lengths + 1 - Q * (self.edits + 1))
+        self.length = np.minimum([len(text) for _, text in items], WINDOW)
+        self.edits = (self.length * EDITS).astype(np.int64)
+        self.least = np.maximum(1, self.length + 1 - Q * (self.edits + 1))
 
-    def regions(self, text: str) -> Iterator[tuple[int, int]]:
-        """(window, first diagonal) of each band whose shared q-grams reach the window's bound."""
+    def regions(self, text: str) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(item, first diagonal, starts) of each band of diagonals where windows of the item share
+        enough q-grams with the text; ``starts`` are these windows' places in the item."""
         hashes = grams(text)
         at = np.flatnonzero(self.seen[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
         low = np.searchsorted(self.keys, hashes[at])
@@ -82,56 +84,63 @@ class Passages:
         if not len(at):
             return
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        window = self.window[entry]
-        width = self.edits[window] + 1
-        band = (np.repeat(at, count) - self.offset[entry]) // width
+        item, offset = self.item[entry], self.offset[entry]
         shift = np.int64(1 << 40)
-        found, shared = np.unique(np.concatenate((window * shift + band + WINDOW, window * shift + band + WINDOW - 1)),
-                                  return_counts=True)
-        found = found[shared >= self.least[found // shift]]
-        for w, b in zip((found // shift).tolist(), (found % shift - WINDOW).tolist()):
-            yield w, b * int(self.edits[w] + 1)
+        band = item * shift + (np.repeat(at, count) - offset) // (self.edits[item] + 1) + shift // 2
+        # Bands are two steps wide and one step apart, so every alignment lies whole in one of them.
+        found, group, shared = np.unique(np.concatenate((band, band - 1)), return_inverse=True, return_counts=True)
+        enough = shared >= self.least[found // shift]
+        kept = np.flatnonzero(enough[group])
+        kept = kept[np.argsort(group[kept], kind="stable")]
+        offsets = np.split(np.concatenate((offset, offset))[kept], np.cumsum(shared[enough])[:-1])
+        for b, places in zip(found[enough].tolist(), offsets):
+            i = b >> 40
+            held = int(self.length[i]) - Q + 1
+            total = np.append(0, np.cumsum(np.bincount(places, minlength=len(self.items[i][1]) - Q + 1)))
+            starts = np.flatnonzero(total[held:] - total[:-held] >= self.least[i])
+            if len(starts):
+                yield i, (b % (1 << 40) - (1 << 39)) * int(self.edits[i] + 1), starts
 
     def find(self, text: str) -> list[dict]:
         """The items found in a text, with the stretch found and the fewest edits of any window."""
         best: dict[int, list[int]] = {}
-        # Beyond its ends the text has characters that equal none, so the band is whole there too.
-        margin = "\0" * (2 * WINDOW)
-        padded = margin + text + margin
-        for window, first in self.regions(text):
-            item, passage = self.windows[window]
-            allowed = int(self.edits[window])
-            start = first - allowed
-            region = padded[start + len(margin):first + 3 * (allowed + 1) + len(passage) + len(margin)]
-            exact = region.find(passage)
-            edits = 0 if exact >= 0 else fewest_edits(passage, region, allowed)
-            if edits <= allowed:
-                start += max(0, exact)
-                start, end = max(0, start), min(len(text), start + len(passage))
-                old = best.setdefault(item, [start, end, edits])
-                best[item] = [min(old[0], start), max(old[1], end), min(old[2], edits)]
+        chars = None
+        for i, first, starts in self.regions(text):
+            if chars is None:
+                # Beyond its ends the text has characters that equal none.
+                chars = np.pad(codes(text), 2 * WINDOW)
+            item, passage = self.items[i]
+            allowed = int(self.edits[i])
+            begin, end, edits = aligned(passage, starts, int(self.length[i]), chars, first + 2 * WINDOW, 2 * (allowed + 1))
+            near = edits <= allowed
+            if near.any():
+                s, e = max(0, int(begin[near].min()) - 2 * WINDOW), min(len(text), int(end[near].max()) - 2 * WINDOW)
+                old = best.setdefault(item, [s, e, allowed])
+                best[item] = [min(old[0], s), max(old[1], e), min(old[2], int(edits.min()))]
         return [{"item_id": k, "start": s, "end": e, "edits": n} for k, (s, e, n) in sorted(best.items())]
 
 
-def fewest_edits(passage: str, region: str, allowed: int) -> int:
-    """Edits that turn ``passage`` into some part of ``region``, which is little longer, so the
-    alignment keeps to the diagonals from 0 to the difference in length."""
-    a = np.frombuffer(passage.encode("utf-32-le", "surrogatepass"), np.uint32)
-    b = np.frombuffer(region.encode("utf-32-le", "surrogatepass"), np.uint32)
-    band = np.arange(len(region) - len(passage) + 1 if len(region) > len(passage) else 1 + 2 * allowed)
-    b = np.concatenate((b, np.zeros(len(a) + len(band), np.uint32)))
-    cost = np.zeros(len(band), np.int64)
-    for i, char in enumerate(a):
-        skipped = np.append(cost[1:], len(a)) + 1
-        cost = np.minimum(cost + (b[i + band] != char), skipped)
-        cost = np.minimum.accumulate(cost - band) + band
-    return int(cost.min())
+def aligned(passage: np.ndarray, starts: np.ndarray, length: int, text: np.ndarray, first: int,
+            width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of ``length`` characters of ``passage``: begin and end of the part of ``text`` that
+    it turns into with the fewest edits on ``width`` diagonals from ``first`` on, and these edits."""
+    band = np.arange(width)[:, None]
+    at = first + starts + band
+    # A cost is edits * width + the diagonal on which the alignment begins.
+    cost = np.broadcast_to(band, at.shape)
+    for i in range(length):
+        new = cost + width * (text[at + i] != passage[starts + i])
+        new[:-1] = np.minimum(new[:-1], cost[1:] + width)
+        cost = np.minimum.accumulate(new - width * band) + width * band
+    last = cost.argmin(axis=0)
+    least = cost.min(axis=0)
+    return first + starts + least % width, first + starts + length + last, least // width
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits): benchmark items (item_id, text) found in texts.
 
-    An item is found where a window of ``WINDOW`` characters of it, or all of a shorter
+    An item is found where any ``WINDOW`` characters of it in a row, or all of a shorter
     item, occurs with at most ``EDITS`` edits a character. Case and spacing do not count;
     start and end are characters of the lower-cased text with single blanks. Null and
     empty texts hold nothing; null items and items under ``MIN_CHARS`` are not searched.

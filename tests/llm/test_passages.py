@@ -41,3 +41,11 @@ def test_benchmark_items_with_a_letter_missing_at_the_edge_of_a_text(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
     assert {r["doc_id"]: r["edits"] for r in found} == {i: 1 for i in range(5)}
+
+
+def test_any_excerpt_of_a_long_benchmark_item_is_found(spark):
+    item = " ".join(words("long", 70))[:360]
+    before, after = " ".join(words("before", 30)) + "\n", "\n" + " ".join(words("after", 30))
+    docs = spark.createDataFrame([(i, before + item[i:i + 120] + after) for i in range(241)], "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert len(found) == 241
