@@ -44,10 +44,6 @@ def sparse_suffixes(words: np.ndarray) -> list[tuple[int, int, bytes]]:
                                        for i in range(0, len(view), 1 << 16)]))
     else:
         at = np.array([seeds.argmin()])
-    # In a run of one repeated word all suffixes are alike: its ends stand for it.
-    found = leads[at]
-    same = found[1:] == found[:-1]
-    at = at[~(np.concatenate(([False], same)) & np.concatenate((same, [False])))]
     n = SPAN - 1
     short = np.concatenate((np.zeros(n, np.uint8), (words >> np.uint64(32)).astype(np.uint8) | 1, np.zeros(n, np.uint8)))
     context = np.concatenate((short[at[:, None] + np.arange(n)], short[at[:, None] + n + LEAD + np.arange(n)]), axis=1)

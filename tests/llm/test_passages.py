@@ -49,3 +49,13 @@ def test_any_excerpt_of_a_long_benchmark_item_is_found(spark):
     docs = spark.createDataFrame([(i, before + item[i:i + 120] + after) for i in range(241)], "doc_id long, text string")
     found = leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
     assert len(found) == 241
+
+
+def test_lines_repeated_in_a_row_are_one_whole_passage(spark):
+    texts, runs = {}, {}
+    for size in (1, 6, 12):
+        run = (words(f"line {size}", size) * 300)[:300]
+        texts |= {size: words(f"a{size}", 40) + run + words(f"b{size}", 40), 100 + size: words(f"c{size}", 60) + run + words(f"d{size}", 10)}
+        runs |= {size: [(40, 340)], 100 + size: [(60, 360)]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in repeated_passages(docs).collect()} == runs
