@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, found with a distributed sparse suffix array.
+"""Passages that repeat across documents, found with distributed sparse suffixes.
 
 Suffixes of a text are kept only where a window of words has its smallest hash, so equal
-passages keep suffixes at the same places. Suffixes are sorted by their leading words;
-those with equal leading words become neighbours and mark a repeated stretch, which is
-then extended word by word to the left and right.
+passages keep suffixes at the same places. Suffixes with equal leading words are brought
+together by hash. Where several documents have them, every passage of ``MIN_WORDS`` words
+around them is compared across all these documents.
 """
 
 from __future__ import annotations
@@ -25,64 +25,68 @@ MIN_WORDS = 50
 SPAN = 16
 LEAD = MIN_WORDS - SPAN + 1
 SEED_WORDS = 6
+BLOCK = 1 << 16
 
 SUFFIXES = ArrayType(StructType([
-    StructField("lead", LongType()), StructField("at", IntegerType()), StructField("around", BinaryType())]))
+    StructField("lead", LongType()), StructField("passages", BinaryType()), StructField("places", BinaryType())]))
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
 
-def sparse_suffixes(words: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """The kept suffixes: a hash of the leading words, the place, and one byte for each of the
-    SPAN - 1 words before the suffix and after its lead (zero beyond the text)."""
-    leads = windows(words, LEAD)
-    if not len(leads):
+def sparse_suffixes(words: np.ndarray) -> list[tuple[int, bytes, bytes]]:
+    """The kept suffixes: a hash of the leading words, 32-bit hashes of the successive passages of
+    MIN_WORDS words that have their smallest seed there, and the places where the first of them starts.
+
+    Suffixes alike in all this, as in a line that a text repeats, are one with several places.
+    """
+    passages = windows(words, MIN_WORDS).astype(np.uint32)
+    if not len(passages):
         return []
-    seeds = windows(words, SEED_WORDS)[:len(leads)]
-    if len(seeds) > SPAN:
-        view = np.lib.stride_tricks.sliding_window_view(seeds, SPAN)
-        at = np.unique(np.concatenate([view[i:i + (1 << 16)].argmin(axis=1) + np.arange(i, min(i + (1 << 16), len(view)))
-                                       for i in range(0, len(view), 1 << 16)]))
-    else:
-        at = np.array([seeds.argmin()])
-    n = SPAN - 1
-    short = np.concatenate((np.zeros(n, np.uint8), (words >> np.uint64(32)).astype(np.uint8) | 1, np.zeros(n, np.uint8)))
-    context = np.concatenate((short[at[:, None] + np.arange(n)], short[at[:, None] + n + LEAD + np.arange(n)]), axis=1)
-    return list(zip(leads[at].view(np.int64).tolist(), at.tolist(), map(bytes, context)))
+    leads = windows(words, LEAD).view(np.int64)
+    view = np.lib.stride_tricks.sliding_window_view(windows(words, SEED_WORDS)[:len(leads)], SPAN)
+    at = np.concatenate([view[i:i + BLOCK].argmin(axis=1) + np.arange(i, min(i + BLOCK, len(view)))
+                         for i in range(0, len(view), BLOCK)])
+    starts = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+    packed, ends = passages.tobytes(), np.append(starts[1:], len(at))
+    found: dict[tuple[int, bytes], list[int]] = {}
+    for lead, start, end in zip(leads[at[starts]].tolist(), starts.tolist(), ends.tolist()):
+        found.setdefault((lead, packed[4 * start:4 * end]), []).append(start)
+    return [(lead, own, np.array(places, np.int32).tobytes()) for (lead, own), places in found.items()]
 
 
 @F.arrow_udf(SUFFIXES)
 def text_suffixes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("lead", pa.int64()), ("at", pa.int32()), ("around", pa.binary())]))
+    kind = pa.list_(pa.struct([("lead", pa.int64()), ("passages", pa.binary()), ("places", pa.binary())]))
     for column in columns:
         rows, ends = [], [0]
         for words in hashed_texts(column, lower=False):
             rows += sparse_suffixes(words)
             ends.append(len(rows))
-        lead, at, around = zip(*rows) if rows else ((), (), ())
+        lead, passages, places = zip(*rows) if rows else ((), (), ())
         values = pa.StructArray.from_arrays(
-            [pa.array(lead, pa.int64()), pa.array(at, pa.int32()), pa.array(around, pa.binary())], ["lead", "at", "around"])
+            [pa.array(lead, pa.int64()), pa.array(passages, pa.binary()), pa.array(places, pa.binary())],
+            ["lead", "passages", "places"])
         yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values).cast(kind)
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def unpacked(packed: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(x.as_py(), np.int32) for x in packed], pa.list_(pa.int32()))
+
+
 @F.arrow_udf(SPANS)
-def extended_spans(at: pa.Array, around: pa.Array, other: pa.Array) -> pa.Array:
-    """For each document the repeated stretches of MIN_WORDS or more, from lists of its suffixes with
-    their surroundings and those of a neighbour in the suffix order."""
-    n, found = SPAN - 1, []
-    for places, own, others in zip(at.to_pylist(), around.to_pylist(), other.to_pylist()):
-        place = np.array(places)
-        a = np.frombuffer(b"".join(own), np.uint8).reshape(-1, 2 * n)
-        b = np.frombuffer(b"".join(others), np.uint8).reshape(-1, 2 * n)
-        equal = (a == b) & (a > 0)
-        left = np.cumprod(equal[:, :n][:, ::-1], axis=1).sum(axis=1)
-        right = np.cumprod(equal[:, n:], axis=1).sum(axis=1)
-        spans: list[list[int]] = []
-        for start, end in sorted(zip((place - left).tolist(), (place + LEAD + right).tolist())):
-            if spans and start <= spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], end)
-            else:
-                spans.append([start, end])
-        found.append([{"start": s, "end": e} for s, e in spans if e - s >= MIN_WORDS])
+def joined_spans(places: pa.Array, offsets: pa.Array) -> pa.Array:
+    """For each document the stretches that its repeated passages cover. A passage starts ``offset``
+    words after each of its packed places."""
+    found = []
+    for packed, steps in zip(places.to_pylist(), offsets.to_pylist()):
+        if not packed:
+            found.append([])
+            continue
+        counts = np.array([len(x) // 4 for x in packed])
+        start = np.unique(np.frombuffer(b"".join(packed), np.int32) + np.repeat(np.array(steps, np.int32), counts))
+        new = np.flatnonzero(start[1:] > start[:-1] + MIN_WORDS)
+        first, last = start[np.append(0, new + 1)], start[np.append(new, len(start) - 1)]
+        found.append([{"start": s, "end": e + MIN_WORDS} for s, e in zip(first.tolist(), last.tolist())])
     return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
 
@@ -94,25 +98,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Short, empty and null texts have none; rows that repeat a doc_id count as one document,
     and rows without a doc_id are not compared.
     """
-    suffixes = (docs.where("doc_id IS NOT NULL AND length(text) >= 2 * " + str(MIN_WORDS - 1))
+    suffixes = (docs.where("doc_id IS NOT NULL AND length(text) >= 2 * " + str(MIN_WORDS) + " - 1")
                 .select("doc_id", F.inline(text_suffixes("text"))))
     suffixes = stored(suffixes, "suffixes")
-    shared = (suffixes.groupBy("lead").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id"))
-    kept = stored(suffixes.join(shared, "lead"), "shared")
-    # The neighbour is the first document with these words; for that document, the last.
-    ends = kept.where("doc_id = first_id OR doc_id = last_id").groupBy("lead").agg(
-        F.min(F.struct("doc_id", "at", "around")).alias("first"), F.max(F.struct("doc_id", "at", "around")).alias("last"))
-    pairs = kept.join(ends, "lead").select(
-        "doc_id", "at", "around", (F.col("doc_id") > F.col("first_id")).alias("again"),
-        F.when(F.col("doc_id") > F.col("first_id"), F.col("first.around")).otherwise(F.col("last.around")).alias("other"))
-    row = F.struct("at", "around", "other")
-    lists = pairs.groupBy("doc_id").agg(
-        F.collect_list(row).alias("x"), F.collect_list(F.when(F.col("again"), row)).alias("y"))
-    spans = lists.select(
-        "doc_id", extended_spans("x.at", "x.around", "x.other").alias("spans"),
-        extended_spans("y.at", "y.around", "y.other").alias("later"))
-    return spans.where("size(spans) > 0")
+
+    def in_several(rows: DataFrame, *key: str) -> DataFrame:
+        found = rows.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        return stored(found.where("first_id < last_id").drop("last_id"), "shared")
+
+    kept = suffixes.join(in_several(suffixes, "lead").select("lead"), "lead")
+    passages = stored(kept.select("doc_id", "lead", "places", F.posexplode(unpacked("passages")).alias("offset", "passage")), "passages")
+    repeated = passages.join(in_several(passages, "lead", "passage"), ["lead", "passage"])
+    again = F.col("doc_id") > F.col("first_id")
+    row = F.struct("places", "offset")
+    lists = repeated.groupBy("doc_id").agg(
+        F.collect_list(row).alias("x"), F.collect_list(F.when(again, row)).alias("y"))
+    return lists.select("doc_id", joined_spans("x.places", "x.offset").alias("spans"),
+                        joined_spans("y.places", "y.offset").alias("later"))
 
 
 @F.arrow_udf(StringType())

@@ -59,3 +59,14 @@ def test_lines_repeated_in_a_row_are_one_whole_passage(spark):
         runs |= {size: [(40, 340)], 100 + size: [(60, 360)]}
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
     assert {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in repeated_passages(docs).collect()} == runs
+
+
+def test_a_passage_is_found_where_the_first_document_has_only_part_of_it(spark):
+    texts, later = {}, {}
+    for k in range(40):
+        passage, part = words(f"passage {k}", 51), k % 3
+        texts |= {3 * k: words(f"x{k}", 40) + passage[part:part + 49] + words(f"y{k}", 40),
+                  3 * k + 1: words(f"z{k}", 30) + passage, 3 * k + 2: passage + words(f"v{k}", 30)}
+        later |= {3 * k + 1: [], 3 * k + 2: [(0, 51)]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: [tuple(s) for s in r["later"]] for r in repeated_passages(docs).collect()} == later
