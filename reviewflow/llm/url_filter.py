@@ -1,8 +1,8 @@
 """Judge URLs by rules, and beyond the rules by a tree of path templates for each host.
 
 Segments of a path are merged into a wildcard where they vary, and branches that behave
-alike are merged too. A template is rejected if the labelled pages under it are mostly
-bad; with few labels it leans on the template above.
+alike are merged too. A template is rejected if its own labelled pages are mostly bad;
+with few labels it leans on the template above, and without any it is allowed.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ MANY = 12
 VARIABLE = r"[0-9]"
 SMOOTHING = 5.0
 BLOCK_SHARE = 0.5
+# The share of bad pages on a host of which nothing is known.
+PRIOR = 0.2
 # Branches are alike if their shares of bad pages differ by less than this many standard errors.
 ALIKE = 2.0
 
@@ -80,9 +82,10 @@ def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple
     """``pages`` with host, path, rule, template, bad_share and verdict (allow or block).
 
     Labelled pages are those in ``labels`` (page_id, bad 0 or 1) or, without that table,
-    those that a rule decides. A template's share of bad pages is smoothed with its parent's,
-    and the host's with ``BLOCK_SHARE``, so nothing speaks against a host without labels. The longest fitting rule gives the
-    verdict; else a page is blocked if its template's share exceeds ``BLOCK_SHARE``. A null
+    those that a rule decides. A template's share of bad pages is smoothed with that of the other
+    pages under its parent, and the host's with ``PRIOR``, so each label counts once. The longest
+    fitting rule gives the verdict; else a page is blocked if its template has more bad than good
+    labelled pages of its own and its share exceeds ``BLOCK_SHARE``. A null
     url or one without :// has an empty host and path. Columns of these names are replaced.
     """
     rule, decided = rule_columns(rules)
@@ -98,17 +101,26 @@ def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple
         F.count("*").alias("n"), F.count_if(F.col("bad") == 1).alias("bad"), F.count_if(F.col("bad") == 0).alias("good"))
         .withColumn("segments", segments), "paths")
     tree = templates(counts)
-    nodes = (tree.select(F.explode("levels").alias("at"), "bad", "good").groupBy("at")
-             .agg(F.sum("bad").alias("b"), F.sum("good").alias("g")))
-    steps = (tree.select("host", "shape", F.posexplode("levels").alias("depth", "at")).join(nodes, "at")
-             .groupBy("host", "shape").agg(F.sort_array(F.collect_list(F.struct("depth", "b", "g", "at"))).alias("steps")))
-    smoothed = F.aggregate("steps", F.lit(BLOCK_SHARE), lambda above, x: (x["b"] + SMOOTHING * above) / (x["b"] + x["g"] + SMOOTHING))
+    tree = tree.withColumn("template", F.element_at("levels", -1))
+    own = F.col("at") == F.col("template")
+    nodes = (tree.select(F.explode("levels").alias("at"), "template", "bad", "good").groupBy("at")
+             .agg(F.sum("bad").alias("b"), F.sum("good").alias("g"),
+                  F.sum(F.when(own, F.col("bad")).otherwise(0)).alias("own_b"), F.sum(F.when(own, F.col("good")).otherwise(0)).alias("own_g")))
+    steps = (tree.select("host", "shape", F.posexplode("levels").alias("depth", "at")).join(nodes, "at").groupBy("host", "shape")
+             .agg(F.sort_array(F.collect_list(F.struct("depth", "b", "g", "own_b", "own_g", "at"))).alias("steps")))
+    last = F.element_at("steps", -1)
+    # What each level has besides the next one, and at the end the template's own pages.
+    below = F.concat(F.transform(F.slice("steps", 2, DEPTH + 1), lambda x: F.struct(x["b"].alias("b"), x["g"].alias("g"))),
+                     F.array(F.struct(last["own_b"].alias("b"), last["own_g"].alias("g"))))
+    rest = F.zip_with("steps", below, lambda x, y: F.struct((x["b"] - y["b"]).alias("b"), (x["g"] - y["g"]).alias("g")))
+    smoothed = F.aggregate(F.concat(rest, F.slice(below, -1, 1)), F.lit(PRIOR),
+                           lambda above, x: (x["b"] + SMOOTHING * above) / (x["b"] + x["g"] + SMOOTHING))
     shares = steps.select(F.col("host").alias("_host"), F.col("shape").alias("_shape"), smoothed.alias("bad_share"),
-                          F.element_at("steps", -1)["at"].alias("template"))
+                          last["at"].alias("template"), (last["own_b"] > last["own_g"]).alias("_bad"))
     joined = pages.drop("bad_share", "template").join(
         shares, (F.col("host") == F.col("_host")) & (shape == F.col("_shape")), "left").drop("_host", "_shape")
     return joined.withColumn("verdict", F.coalesce(
-        "verdict", F.when(F.col("bad_share") > BLOCK_SHARE, "block").otherwise("allow")))
+        "verdict", F.when(F.col("_bad") & (F.col("bad_share") > BLOCK_SHARE), "block").otherwise("allow"))).drop("_bad")
 
 
 def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:

@@ -35,3 +35,9 @@ def test_templates_learn_from_labels(spark):
     labels = pages.where("page_id < 100").selectExpr("page_id", "int(page_id % 2) AS bad")
     found = judged(pages, labels, rules=()).where("page_id >= 100").collect()
     assert all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in found)
+
+
+def test_bad_pages_do_not_speak_against_other_templates_of_their_host(spark):
+    urls = [f"http://a.net/{part}/{i}" for part in ("es", "fr", "en", "de") for i in range(9)] + ["http://a.net/", "http://b.net/es/1", "http://b.net/en/1"]
+    found = judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {r["url"] for r in found if r["verdict"] == "block"} == {u for u in urls if "/es/" in u or "/fr/" in u}
