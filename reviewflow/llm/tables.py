@@ -38,3 +38,16 @@ def sampled_keys(df: DataFrame, key: str, most: int) -> DataFrame:
     share = min(1.0, 2.0 * most / max(1, keys.count()))
     return (keys.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) <= int(share * (1 << 30)))
             .distinct().orderBy(F.xxhash64(key), key).limit(most))
+
+
+def joined_groups(rows: DataFrame, groups: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` inner-joined with ``groups``, one row a ``key``, of which ``copies`` says how many rows have it.
+
+    Groups with more than a thousandth of all rows, a thousand at most, are broadcast, so
+    their rows stay where they are; no task gathers a large group.
+    """
+    total = groups.agg(F.sum(copies)).first()[0] or 0
+    large = groups.where(F.col(copies) * 1000 > total)
+    small = groups.where(F.col(copies) * 1000 <= total)
+    others = rows.join(F.broadcast(large.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(large), key).unionByName(others.join(small, key))
