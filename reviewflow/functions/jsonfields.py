@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Non-finite spellings accepted in quoted ratings.
 _SPECIAL_TEXT = ("NaN", "Infinity")
 
@@ -19,10 +19,12 @@ _SPECIAL_TEXT = ("NaN", "Infinity")
 def parse(text: Column) -> Column:
     """Parse JSON text to a variant; null when the whole text is not one valid JSON value.
 
-    The parser stops after the first value, so the text is read as the only element of an array.
+    The parser stops after the first value. So the text is read as the first of two
+    elements of an array, and the second, a hash of the text, must follow it.
     """
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.variant_get(values, "$[1]", "variant").isNull(), F.variant_get(values, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(values, "$[1]", "bigint") == mark, F.variant_get(values, "$[0]", "variant"))
 
 
 def is_object(text: Column, v: Column) -> Column:
@@ -73,7 +75,7 @@ def get_number_or_numeric_text(v: Column, field: str) -> Column:
     """A JSON number, or a string holding a decimal number (or NaN/Infinity) after trimming."""
     t = jtype(v, field)
     s = F.regexp_replace(_typed(v, field, "string"), r"^\s+|\s+$", "")
-    numeric_text = (t == "STRING") & (s.rlike(_DECIMAL_TEXT) | s.isin(*_SPECIAL_TEXT))
+    numeric_text = (t == "STRING") & (s.rlike(DECIMAL_TEXT) | s.isin(*_SPECIAL_TEXT))
     return (F.when(is_number_type(t), _typed(v, field, "double"))
             .when(numeric_text, s.try_cast("double")))
 

@@ -42,7 +42,7 @@ def review_validate(spark: SparkSession, base: str, rejects_path: str | None = N
                      F.col("reason").isNotNull().alias("quarantined"))
     target = rejects_path or fresh_dir(spark, "review-outcomes")
     out.write.mode("errorifexists").partitionBy("quarantined").parquet(target)
-    return spark.read.parquet(target).select("file_name", "line_no", "reason", "category", "rating")
+    return spark.read.schema(out.schema).parquet(target).drop("quarantined")
 
 
 def review_reject_summary(spark: SparkSession, base: str) -> DataFrame:

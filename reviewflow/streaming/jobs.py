@@ -29,7 +29,8 @@ from reviewflow.streaming.state import choose_per_key
 REVIEWS, VOTES = "reviews", "review-votes"
 
 
-def _run(stream_writer, out: str, name: str) -> None:
+def run_available(stream_writer, out: str, name: str) -> None:
+    """Process what has arrived since the last run, with progress in ``<out>/checkpoint/<name>``."""
     q = (stream_writer.option("checkpointLocation", os.path.join(out, "checkpoint", name))
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -91,11 +92,20 @@ def _avg_writer(spark: SparkSession, out: str):
     return write
 
 
+def _topic_averages_writer(spark: SparkSession, messages: DataFrame, out: str):
+    changes = choose_per_key(_valid_topic_reviews(messages), "review_id", ["partition", "offset"], ["category", "rating"], keep="min")
+    return changes.writeStream.foreachBatch(_avg_writer(spark, out))
+
+
+def start_category_averages(spark: SparkSession, messages: DataFrame, out: str):
+    """A started query that keeps the averages of a live reviews topic current in ``<out>/current``."""
+    return (_topic_averages_writer(spark, messages, out)
+            .option("checkpointLocation", os.path.join(out, "checkpoint", "averages")).start())
+
+
 def run_topic_category_averages(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Average rating per category of the reviews topic, each review_id once (smallest partition, offset)."""
-    valid = _valid_topic_reviews(_topic_stream(spark, source, REVIEWS))
-    changes = choose_per_key(valid, "review_id", ["partition", "offset"], ["category", "rating"], keep="min")
-    _run(changes.writeStream.foreachBatch(_avg_writer(spark, out)), out, "averages")
+    run_available(_topic_averages_writer(spark, _topic_stream(spark, source, REVIEWS), out), out, "averages")
     return averages_from_log(spark, os.path.join(out, "deltas"))
 
 
@@ -107,7 +117,7 @@ def run_warehouse_category_averages(spark: SparkSession, source: str, out: str)
     rows = rows.select("review_id", "ingested_at", F.when(ok, cat).alias("category"),
                        F.when(ok, F.col("rating")).alias("rating"))
     changes = choose_per_key(rows, "review_id", ["ingested_at"], ["category", "rating"], keep="max")
-    _run(changes.writeStream.foreachBatch(_avg_writer(spark, out)), out, "averages")
+    run_available(changes.writeStream.foreachBatch(_avg_writer(spark, out)), out, "averages")
     return averages_from_log(spark, os.path.join(out, "deltas"))
 
 
@@ -128,7 +138,7 @@ def run_topic_to_warehouse(spark: SparkSession, source: str, out: str, table: st
     reason = T.review_reject_reason(decoded, need_category=True, need_event_time=True)
     d = decoded.withColumn("reason", reason)
     quarantine = d.filter(F.col("reason").isNotNull()).select("partition", "offset", "msg_key", "reason", "msg_timestamp")
-    _run(quarantine.writeStream.format("parquet").option("path", os.path.join(out, "quarantine")), out, "quarantine")
+    run_available(quarantine.writeStream.format("parquet").option("path", os.path.join(out, "quarantine")), out, "quarantine")
 
     valid = (d.filter(F.col("reason").isNull())
               .select("review_id", "partition", "offset", "product_id", "reviewer_id", trim_ws(F.col("category")).alias("category"),
@@ -142,7 +152,7 @@ def run_topic_to_warehouse(spark: SparkSession, source: str, out: str, table: st
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.merge_partitions(spark, batch, table_path, "review_id", "review_date", WAREHOUSE_SCHEMA)
 
-    _run(changes.writeStream.foreachBatch(write), out, "table")
+    run_available(changes.writeStream.foreachBatch(write), out, "table")
     register_table(spark, table, table_path, WAREHOUSE_SCHEMA, "review_date")
     return spark.table(table).select(*[f.split(" ")[0] for f in WAREHOUSE_SCHEMA.split(", ")])
 
@@ -172,7 +182,7 @@ def run_topic_keyed_upsert(spark: SparkSession, source: str, out: str) -> DataFr
         sinks.merge_keyed(spark, batch, table_path, "review_id", ["msg_timestamp", "topic_partition", "topic_offset"],
                           KEYED_SCHEMA, keep="max")
 
-    _run(rows.writeStream.foreachBatch(write), out, "table")
+    run_available(rows.writeStream.foreachBatch(write), out, "table")
     return sinks.read_keyed(spark, table_path, KEYED_SCHEMA)
 
 
@@ -205,7 +215,7 @@ def run_vote_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     votes = T.decode_votes(_topic_stream(spark, source, VOTES))
     changes = choose_per_key(votes, "vote_id", ["partition", "offset"], ["review_id", "voter_id", "helpful"])
     log = os.path.join(out, "deltas")
-    _run(changes.writeStream.foreachBatch(sinks.batch_log_writer(log, _vote_deltas)), out, "votes")
+    run_available(changes.writeStream.foreachBatch(sinks.batch_log_writer(log, _vote_deltas)), out, "votes")
     return votes_from_log(spark, log)
 
 
@@ -222,7 +232,7 @@ def run_daily_window_ratings(spark: SparkSession, source: str, out: str, delay:
     agg = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                      "category", "n_reviews", "avg_rating")
     log = os.path.join(out, "windows")
-    _run(agg.writeStream.outputMode("update").foreachBatch(sinks.batch_log_writer(log)), out, "windows")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(sinks.batch_log_writer(log)), out, "windows")
     return sinks.latest_per_key(spark.read.parquet(log), ["window_start", "category"])
 
 
@@ -243,7 +253,7 @@ def run_reviewer_sessions(spark: SparkSession, source: str, out: str, gap: str =
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(write), out, "sessions")
+    run_available(agg.writeStream.outputMode("complete").foreachBatch(write), out, "sessions")
     return spark.read.parquet(path)
 
 
@@ -255,7 +265,7 @@ def run_hourly_closed_windows(spark: SparkSession, source: str, out: str, delay:
     agg = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                      "category", "n_reviews")
     path = os.path.join(out, "windows")
-    _run(agg.writeStream.outputMode("append").format("parquet").option("path", path), out, "windows")
+    run_available(agg.writeStream.outputMode("append").format("parquet").option("path", path), out, "windows")
     return spark.read.parquet(path)
 
 
@@ -266,7 +276,7 @@ def run_top_products_daily(spark: SparkSession, source: str, out: str, k: int =
     agg = (valid.dropDuplicates(["review_id"]).groupBy(F.to_date("event_time").alias("day"), "product_id")
            .agg(F.count(F.lit(1)).alias("n_reviews")))
     log = os.path.join(out, "counts")
-    _run(agg.writeStream.outputMode("update").foreachBatch(sinks.batch_log_writer(log)), out, "counts")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(sinks.batch_log_writer(log)), out, "counts")
     counts = sinks.latest_per_key(spark.read.parquet(log), ["day", "product_id"])
     order = [F.col("n_reviews").desc(), F.col("product_id").asc()]
     return top_k_per_group(counts, ["day"], order, k, salt_on=["product_id"]).select(
@@ -290,7 +300,7 @@ def run_low_rating_alerts(spark: SparkSession, source: str, out: str, min_review
         write_state(batch, batch_id)
         write_alerts(batch, batch_id)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), out, "windows")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(write), out, "windows")
     latest = sinks.latest_per_key(spark.read.parquet(state_log), ["window_start", "product_id"])
     return latest.filter(is_alert)
 
@@ -302,7 +312,7 @@ def run_dedup_messages(spark: SparkSession, source: str, out: str) -> DataFrame:
     stream = _topic_stream(spark, source, None)
     distinct = stream.dropDuplicates(["topic", "key", "value", "timestamp"]).select("topic", "key", "value", "timestamp")
     path = os.path.join(out, "messages")
-    _run(distinct.writeStream.format("parquet").option("path", path), out, "messages")
+    run_available(distinct.writeStream.format("parquet").option("path", path), out, "messages")
     return spark.read.parquet(path)
 
 
@@ -314,7 +324,7 @@ def run_enrich_products(spark: SparkSession, source: str, products: DataFrame, o
     joined = valid.join(dim, "product_id", "inner").select(
         "partition", "offset", "review_id", "product_id", "rating", "brand", "main_category", "price")
     path = os.path.join(out, "enriched")
-    _run(joined.writeStream.format("parquet").option("path", path), out, "enriched")
+    run_available(joined.writeStream.format("parquet").option("path", path), out, "enriched")
     return spark.read.parquet(path)
 
 
@@ -330,7 +340,7 @@ def run_review_vote_join(spark: SparkSession, source: str, out: str, within: str
         "vote_id", "review_id", "rating", "helpful", "event_time", "voted_at",
         ((F.unix_micros("voted_at") - F.unix_micros("event_time")) / 3_600_000_000.0).alias("lag_hours"))
     path = os.path.join(out, "pairs")
-    _run(pairs.writeStream.format("parquet").option("path", path), out, "pairs")
+    run_available(pairs.writeStream.format("parquet").option("path", path), out, "pairs")
     return spark.read.parquet(path)
 
 
@@ -340,5 +350,5 @@ def run_file_ingest(spark: SparkSession, landing: str, out: str) -> DataFrame:
     lines = read_landing_files(spark, landing, streaming=True, max_files_per_trigger=8)
     cleaned = lines.withColumn("line", clean_line(F.col("line"))).filter(F.length("line") > 0)
     path = os.path.join(out, "lines")
-    _run(cleaned.writeStream.format("parquet").option("path", path), out, "lines")
+    run_available(cleaned.writeStream.format("parquet").option("path", path), out, "lines")
     return spark.read.parquet(path)
