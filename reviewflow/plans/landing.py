@@ -18,6 +18,7 @@ from reviewflow.operators import topics as T
 from reviewflow.operators.ratings import avg_rating_per_category, valid_category_ratings
 from reviewflow.session import fresh_dir, use_utc
 from reviewflow.sources import files, topics as topic_io, warehouse
+from reviewflow.sources.category_files import read_category_files
 from reviewflow.sources.tables import read_table, spread
 
 
@@ -66,6 +67,21 @@ def avg_rating_job(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     return result
 
 
+def category_files_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Average rating per category over review files of several formats, with the category in the file name.
+
+    Records whose rating is missing, not finite or out of range are counted as rejected.
+    Writes the averages to ``output_dir``, which must not exist, and returns them.
+    """
+    use_utc(spark)
+    counted = F.when(R.rating_in_range(F.col("rating")), F.col("rating"))
+    found = read_category_files(spark, input_dir).groupBy("category").agg(
+        F.count(counted).alias("n_reviews"), (F.count("*") - F.count(counted)).alias("n_rejected"), F.sum(counted).alias("rating_sum"))
+    found = found.withColumn("avg_rating", F.col("rating_sum") / F.when(F.col("n_reviews") > 0, F.col("n_reviews")))
+    found.write.mode("error").parquet(output_dir)
+    return spark.read.schema(found.schema).parquet(output_dir)
+
+
 def roundtrip_from_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Run the job, then read all its part files back with the fixed result schema."""
     avg_rating_job(spark, input_dir, output_dir)

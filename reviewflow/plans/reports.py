@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.operators import analytics as A
+from reviewflow.operators import activity, analytics as A, graph, recommender
 from reviewflow.operators import reviews as R
 from reviewflow.operators.ratings import avg_rating_per_category as _avg_per_category
-from reviewflow.session import use_utc
+from reviewflow.session import fresh_dir, stored, use_utc
 from reviewflow.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -256,3 +256,39 @@ JOIN (SELECT category, rating_median(rating) AS median_rating FROM current_valid
   ON c.category = m.category
 LEFT JOIN (SELECT category, count(*) AS n_words FROM words GROUP BY category) w ON c.category = w.category
 """
+
+
+# ---------------------------------------------------------------- reviewers and products as a network
+
+def five_core_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """The reviews left when every reviewer and every product must have five of them."""
+    current = _current(spark, base, "reviewer_id", "product_id", "rating")
+    return graph.dense_core(current.drop("ingested_at")).select(
+        "review_id", "reviewer_id", "product_id", "rating", "reviewer_reviews", "product_reviews")
+
+
+def copied_text_reviewer_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of reviewers who post the same texts, a sign of organised fake reviews."""
+    return graph.copied_text_groups(_current(spark, base, "reviewer_id", "review_text"))
+
+
+def rating_recommender(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Predicted and given rating of every reviewer and product pair.
+
+    Stores the model and, as a table beside it, ten recommendations per reviewer.
+    """
+    folder = folder or fresh_dir(spark, "recommender")
+    pairs = stored(recommender.rated_pairs(_valid(spark, base)), "rated-pairs")
+    recommender.learn(pairs, folder)
+    model = recommender.Recommender(spark, folder)
+    model.recommend(pairs).write.parquet(f"{folder}/recommendations")
+    return model.predict(pairs)
+
+
+def active_reviewers_by_date_range(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Estimated number of active reviewers per category in the ``days`` days up to each day with a review."""
+    summaries = stored(activity.daily_summaries(_valid(spark, base)), "daily-summaries")
+    ranges = summaries.select(F.date_sub("day", days - 1).alias("first_day"), F.col("day").alias("last_day")).distinct()
+    found = activity.active_reviewers(summaries, ranges).withColumnRenamed("last_day", "day")
+    return found.join(summaries.select("category", "day"), ["category", "day"], "left_semi").select(
+        "category", "day", "n_reviews", "active_reviewers")
