@@ -27,7 +27,6 @@ SAMPLE_DOCS = 20_000
 CHUNK = 1 << 18
 AMBIGUOUS = 0.8
 SCALE = 8.0
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -70,7 +69,7 @@ class Model:
         self.reliability /= self.reliability.sum()
 
     def predict(self, text: str | None) -> dict:
-        if not text or not LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return {"lang_pred": "und", "score": 0.0, "ambiguous": True}
         total, n = np.zeros(self.codes.shape[1]), 0
         for part in buckets(text):

@@ -3,7 +3,7 @@
 A source's target is a multiple of its size, so each of its texts should appear a
 fractional number of times. Pairs of texts move words between their fractions, at
 random, until one of the two is whole; sums of words stay exact. Texts are paired in
-small blocks, the one fraction that a block leaves goes on to the next level, and so on
+small blocks, long ones first, so that what stays open is short. The one fraction that a block leaves goes on to the next level, and so on
 up a tree to a single fraction a source. All steps are DataFrame expressions.
 """
 
@@ -87,7 +87,7 @@ def mixed(docs: DataFrame) -> DataFrame:
     while True:
         block = F.pmod(F.xxhash64("doc_id", "size", F.lit(level)), F.col("blocks"))
         folded = (rows.groupBy(*of_source, block.alias("block"))
-                  .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id", "share"))).alias("rows"))
+                  .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id", "share")), asc=False).alias("rows"))
                   .select(*of_source, F.expr(FOLD.format(level=level)).alias("f")))
         folded = stored(folded, "rounded")
         done = done.unionByName(folded.select(*of_source, F.inline("f.done")).drop("blocks"))
@@ -95,14 +95,18 @@ def mixed(docs: DataFrame) -> DataFrame:
         if not rows.where("blocks > 1").head(1):
             break
         rows, level = rows.withColumn("blocks", F.ceil(F.col("blocks") / BLOCK_ROWS)), level + 1
-    last = rows.withColumn("share", F.when(F.col("share") >= 0.5, 1.0).otherwise(0.0)).drop("blocks")
+    drawn = F.pmod(F.xxhash64("doc_id", "size", F.lit("last")), F.lit(1_000_003)) / 1_000_003
+    last = rows.withColumn("share", F.when(drawn < F.col("share"), 1.0).otherwise(0.0)).drop("blocks")
     copies = (F.col("whole") + F.col("share")).cast("long")
     return done.unionByName(last).select(
         "source", "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The texts of the mix: ``docs`` with ``copies``, the number of times to repeat each; others go."""
+    """The texts of the mix: ``docs`` with ``copies``, the number of times to repeat each; others go.
+
+    A column ``copies`` of ``docs`` itself is replaced.
+    """
     taken = mixed(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
     taken = stored(taken, "taken")
     return docs.drop("copies").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")

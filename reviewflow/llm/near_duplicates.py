@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType
 
 from reviewflow.llm.components import components
-from reviewflow.llm.tables import read, stored
+from reviewflow.llm.tables import joined_groups, read, stored
 from reviewflow.llm.word_hashes import MULTIPLIER, hashed_texts, mixed, windows
 
 SHINGLE_WORDS = 5
@@ -27,8 +27,9 @@ SIMILARITY = 0.8
 SKETCHES = 16
 DRAWN = 4
 BLOCK = 1 << 16
-# Texts of a mixed bucket are compared with so many hubs at first, and with HUBS times as many in each later step.
+# Texts of a mixed bucket are compared with so many hubs at first, and with MORE_HUBS times as many in each later step.
 HUBS = 4
+MORE_HUBS = 16
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -149,26 +150,31 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     likeness to the hub by at most 1 - ``SIMILARITY``.
     """
     several = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    entries = stored(entries.join(several.select("bucket", "hub"), "bucket"), "entries")
+    met = entries.join(several.select("bucket", "hub"), "bucket").where("doc_id > hub")
+    met = stored(met.groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b")).agg(F.collect_list("bucket").alias("buckets")), "met")
     # Spark knows the size of a stored table, so a small one spares the texts a shuffle.
-    compared = stored(entries.select("doc_id").distinct(), "compared")
+    compared = stored(met.select("a").union(met.select("b")).distinct().toDF("doc_id"), "compared")
     shingles = texts.join(compared, "doc_id").select("doc_id", text_shingles("text").alias("shingles"))
     shingles = stored(shingles.withColumn("size", F.expr("octet_length(shingles) div 4")), "shingles")
-    to_hubs = entries.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    to_hubs = stored(with_shingles(to_hubs, shingles).select("a", "b", full_similarity("sa", "sb").alias("near")), "to-hubs")
-    edges = to_hubs.where(F.col("near") >= SIMILARITY).select("a", "b")
-    rest = (entries.join(to_hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "near"), ["hub", "doc_id"])
-            .select("bucket", "doc_id", "near").join(shingles.select("doc_id", "size"), "doc_id"))
-    hubs_wanted = HUBS
+    near = with_shingles(met, shingles).select("a", "b", "buckets", full_similarity("sa", "sb").alias("near"))
+    near = stored(near, "to-hubs")
+    groups = components(near.where(F.col("near") >= SIMILARITY).select("a", "b")).toDF("doc_id", "component")
+    # One row a text, with its component and its places in buckets.
+    places = near.select(F.col("b").alias("doc_id"), F.transform("buckets", lambda bucket: F.struct(
+        bucket.alias("bucket"), F.col("near").alias("near"))).alias("places"))
+    places = places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    rest = (shingles.select("doc_id", "size").join(groups, "doc_id", "left").join(places, "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    rest = stored(rest, "texts")
+    hubs_wanted, done = HUBS, None
     while True:
-        groups = stored(components(edges), "groups")
-        named = (rest.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                 .withColumn("component", F.coalesce("component", "doc_id")))
-        mixed_up = (named.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"))
+        in_buckets = rest.select("doc_id", "size", "component", F.inline("places"))
+        mixed_up = (in_buckets.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"))
                     .where("c < d").select("bucket"))
-        named = stored(named.join(mixed_up, "bucket"), "entries")
+        named = in_buckets.join(mixed_up, "bucket")
+        named = stored(named if done is None else named.join(done, ["bucket", "doc_id"], "left_anti"), "entries")
         if named.isEmpty():
-            return groups
+            return rest.select(F.col("doc_id").alias("node"), "component")
         own = own_shingles(shingles.join(named.select("doc_id").distinct(), "doc_id"))
         named = (named.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
                  .where(f"size - own >= {SIMILARITY} * size")
@@ -176,16 +182,22 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
         named = stored(named, "linkable")
         in_order = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
         hubs = stored(named.withColumn("place", in_order).where(f"place <= {hubs_wanted}"), "hubs")
+        if hubs.isEmpty():
+            return rest.select(F.col("doc_id").alias("node"), "component")
         pairs = hubs.alias("x").join(named.alias("y"), F.expr(f"""
             x.bucket = y.bucket AND x.rank < y.rank AND x.component != y.component
             AND abs(x.near - y.near) <= {1 - SIMILARITY + 1e-9}
             AND least(x.size - x.own, y.size - y.own) * {1 + SIMILARITY} >= {SIMILARITY} * (x.size + y.size)"""))
-        pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-        # The components found so far stand for their links, so joining them takes few steps.
-        links = with_shingles(pairs, shingles).where(similarity("sa", "sb") >= SIMILARITY).select("a", "b")
-        edges = groups.where("node != component").toDF("a", "b").union(links)
-        hubs_wanted *= HUBS
-        rest = named.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component", "own", "rank")
+        pairs = pairs.selectExpr("x.doc_id AS a", "y.doc_id AS b", "x.component AS c", "y.component AS d").distinct()
+        links = with_shingles(pairs, shingles).where(similarity("sa", "sb") >= SIMILARITY)
+        links = stored(links.select(F.col("c").alias("a"), F.col("d").alias("b")).distinct(), "new-links")
+        if not links.isEmpty():
+            merged = components(links).toDF("component", "joined")
+            rest = stored(rest.join(merged, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+                          .drop("joined"), "texts")
+        hubs_wanted *= MORE_HUBS
+        hubs = hubs.select("bucket", "doc_id")
+        done = hubs if done is None else stored(done.union(hubs), "done")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -199,15 +211,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     keyed = stored(keyed, "digests")
     exact = keyed.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
-    members = stored(keyed.join(exact, "digest", "left"), "members")
-    sketched = docs.where("doc_id IS NOT NULL").select("doc_id", text_sketches("text").alias("s")).where("s IS NOT NULL")
-    entries = sketched.select("doc_id", F.explode("s").alias("bucket")).distinct()
-    firsts = members.where("doc_id = first_id").select("doc_id").distinct()
-    entries = stored(entries.join(firsts, "doc_id", "left_semi"), "sketches")
+    exact = stored(exact, "exact")
+    firsts = stored(exact.select(F.col("first_id").alias("doc_id")), "firsts")
+    sketched = docs.join(firsts, "doc_id", "left_semi").select("doc_id", text_sketches("text").alias("s")).where("s IS NOT NULL")
+    entries = stored(sketched.select("doc_id", F.explode("s").alias("bucket")).distinct(), "sketches")
     groups = linked(entries, docs.select("doc_id", "text"))
-    return (members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-            .select("doc_id", F.coalesce("component", "first_id", "doc_id").alias("class_id"),
-                    F.coalesce("n_copies", F.lit(1)).alias("n_copies")))
+    classes = stored(exact.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
+                     .select("digest", "n_copies", F.coalesce("component", "first_id").alias("class_id")), "classes")
+    named = joined_groups(keyed.where("doc_id IS NOT NULL AND digest IS NOT NULL"), classes, "digest", "n_copies")
+    alone = keyed.where("doc_id IS NULL OR digest IS NULL").select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("n_copies"))
+    return named.select("doc_id", "class_id", "n_copies").unionByName(alone)
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -140,10 +140,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Documents of which nothing but blanks is left go; all others stay, with the rest of their text.
     """
-    spans = stored(repeated_passages(docs).where("size(later) > 0").select(F.col("doc_id").alias("_id"), "later"), "later")
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    changed = F.when(F.col("later").isNull(), F.col("text")).otherwise(cut("text", F.coalesce("later", F.array())))
-    return (joined.withColumn("text", changed).where("later IS NULL OR text RLIKE '[^\\\\s]'")
+    spans = stored(repeated_passages(docs).where("size(later) > 0").select(F.col("doc_id").alias("_cut_id"), F.col("later").alias("_cut")), "later")
+    joined = docs.join(spans, F.col("doc_id") == F.col("_cut_id"), "left")
+    changed = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(cut("text", F.coalesce("_cut", F.array())))
+    return (joined.withColumn("text", changed).where("_cut IS NULL OR text RLIKE '[^\\\\s]'")
             .select(*docs.columns))
 
 

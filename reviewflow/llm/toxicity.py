@@ -131,8 +131,13 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the texts predicted to be toxic."""
-    return with_toxicity(docs, labels).where("predicted = 0").select(*docs.columns)
+    """``docs`` without the texts predicted to be toxic, all columns as they were.
+
+    The scoring pass stores only hashes of toxic texts, so it never holds whole texts to write.
+    """
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    toxic = with_toxicity(docs.select("doc_id", "text"), labels).where("predicted = 1").select(digest.alias("_toxic"))
+    return docs.join(stored(toxic.distinct(), "toxic"), digest == F.col("_toxic"), "left_anti")
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

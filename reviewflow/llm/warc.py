@@ -26,6 +26,8 @@ INDEX = ("page_id long, url string, record_type string, refers_to long, payload_
 RESULT = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
 GAP_BYTES = 1 << 16
 READ_BYTES = 8 << 20
+# Archives are read back by one task for so many bytes, or by one a file if there are fewer files.
+TASK_BYTES = 4 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Pages come without a time of capture.
 DATE = "1970-01-01T00:00:00Z"
@@ -63,6 +65,13 @@ def parsed(data: bytes) -> dict:
             "url": fields.get("WARC-Target-URI")}
 
 
+def frame_of(rows: list[tuple], schema: str) -> pd.DataFrame:
+    """A frame with the columns of ``schema``, whole numbers kept exact beside nulls."""
+    fields = [field.split() for field in schema.split(", ")]
+    return pd.DataFrame({name: pd.array(values, "Int64") if kind == "long" else pd.Series(values, dtype=object)
+                         for (name, kind), values in zip(fields, zip(*rows))})
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Write a record for every row of ``pages`` (page_id, url, html) under ``folder``; returns the index.
 
@@ -86,8 +95,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
             for batch in batches:
                 index = []
                 for row in batch.itertuples(index=False):
-                    page_id = None if pd.isna(row.page_id) else int(row.page_id)
-                    refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
+                    page_id, refers_to = (None if id is None else int(id) for id in (row.page_id, row.refers_to))
                     payload, digest = bytes(row.payload), base64.b32encode(row.digest).decode()
                     revisit = refers_to is not None
                     member = gzip.compress(record(page_id, row.url, payload, digest, refers_to, revisit), 4, mtime=0)
@@ -95,10 +103,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                     index.append((page_id, row.url, "revisit" if revisit else "response", refers_to, len(payload), digest,
                                   name, offset, len(member)))
                     offset += len(member)
-                frame = pd.DataFrame(index, columns=[field.split()[0] for field in INDEX.split(", ")])
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield frame_of(index, INDEX)
 
-    return stored(rows.select("page_id", "url", "payload", "digest", "refers_to").mapInPandas(write, INDEX), "warc-index")
+    # Ids go as text, as pandas would round large ones where others are null.
+    ids = [F.col(name).cast("string").alias(name) for name in ("page_id", "refers_to")]
+    return stored(rows.select(*ids, "url", "payload", "digest").mapInPandas(write, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -118,11 +127,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 with store.open_input_file(file[first]) as source:
                     data = source.read_at(int(end[i - 1] - start[first]), int(start[first]))
                 found = [parsed(gzip.decompress(data[start[k] - start[first]:end[k] - start[first]])) for k in range(first, i)]
-                yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield frame_of([tuple(row.values()) for row in found], RESULT)
                 first = i
 
     places = index.select("file", "offset", "length")
-    return places.repartition("file").sortWithinPartitions("file", "offset").mapInPandas(fetch, RESULT)
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    return places.repartition(tasks, "file").sortWithinPartitions("file", "offset").mapInPandas(fetch, RESULT)
 
 
 def page_archives(spark: SparkSession, base: str) -> DataFrame:

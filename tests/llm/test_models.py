@@ -23,7 +23,8 @@ def test_held_out_language_accuracy(spark, sf):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !", "de"), (4, "hello there", "en"), (5, "guten tag", "de")],
+    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !", "de"), (4, "hello there", "en"), (5, "guten tag", "de"),
+                                  (6, "½ ²", "en")],
                                  "doc_id long, text string, lang string")
     found = {r["doc_id"]: r["lang_pred"] for r in with_language(docs, docs).collect()}
-    assert found == {1: "und", 2: "und", 3: "und", 4: "en", 5: "de"}
+    assert found == {1: "und", 2: "und", 3: "und", 4: "en", 5: "de", 6: "und"}

@@ -41,3 +41,12 @@ def test_bad_pages_do_not_speak_against_other_templates_of_their_host(spark):
     urls = [f"http://a.net/{part}/{i}" for part in ("es", "fr", "en", "de") for i in range(9)] + ["http://a.net/", "http://b.net/es/1", "http://b.net/en/1"]
     found = judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
     assert {r["url"] for r in found if r["verdict"] == "block"} == {u for u in urls if "/es/" in u or "/fr/" in u}
+
+
+def test_large_ids_survive_beside_missing_ones(spark, tmp_path):
+    first = 2 ** 60 + 1
+    pages = spark.createDataFrame([(first, "u", "same"), (first + 2, "u", "same"), (None, None, "other"), (5, None, None)],
+                                  "page_id long, url string, html string").coalesce(1)
+    found = read_records(write_archives(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert {r["page_id"]: r["refers_to"] for r in found} == {first: None, first + 2: first, None: None, 5: None}
+    assert read_records(write_archives(pages.limit(0), str(tmp_path)), str(tmp_path)).count() == 0
