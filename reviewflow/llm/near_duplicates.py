@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType
 
@@ -27,9 +27,10 @@ SIMILARITY = 0.8
 SKETCHES = 16
 DRAWN = 4
 BLOCK = 1 << 16
-# Texts of a mixed bucket are compared with so many hubs at first, and with MORE_HUBS times as many in each later step.
-HUBS = 4
-MORE_HUBS = 16
+# Texts of a large bucket are dealt into parts of about this size.
+PART_TEXTS = 512
+# Shared shingles are counted for so many different ones at a time.
+COLUMNS = 1 << 13
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
@@ -83,16 +84,16 @@ def text_shingles(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
                         for words in hashed_texts(column, lower=True)], pa.binary())
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, banded: bool = True) -> float:
+def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shingles that the best alignment of two texts pairs, as a share of all shingles of both.
 
     Shingles are distinct, so the alignment is the longest run of common shingles that
-    rises in both texts. If ``banded``, pairs outside the band are left out: at ``SIMILARITY``
+    rises in both texts. Pairs outside the band are left out: at ``SIMILARITY``
     no alignment can shift further than the number of unpaired shingles it allows.
     """
     band = (len(a) + len(b)) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(i - j) <= (band if banded else np.inf)
+    near = np.abs(i - j) <= band
     j = j[near][np.argsort(i[near])]
     if (j[1:] > j[:-1]).all():
         paired = len(j)
@@ -111,12 +112,6 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
                      for x, y in zip(a, b)], pa.float64())
 
 
-@F.arrow_udf(DoubleType())
-def full_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([aligned_similarity(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32), banded=False)
-                     for x, y in zip(a, b)], pa.float64())
-
-
 def with_shingles(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the shingles sa and sb of both; ``shingles`` has (doc_id, shingles)."""
     left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
@@ -136,18 +131,59 @@ def own_shingles(shingles: DataFrame) -> DataFrame:
     return alone.groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
+def bucket_links(table: pa.Table) -> pa.Table:
+    """(a, b): components that similar texts link, of one part of a bucket (x, y).
+
+    The shingles that texts have in common are counted for all pairs at once. Only pairs of
+    different components that share enough are aligned, and none that links found here
+    already join.
+    """
+    table = table.combine_chunks()
+    x, y = table["x"][0].as_py(), table["y"][0].as_py()
+    part, component = table["part"].to_numpy(), table["component"].to_numpy()
+    texts = [np.frombuffer(value.as_py(), np.uint32) for value in table["shingles"]]
+    size = np.array(list(map(len, texts)))
+    left, right = np.flatnonzero(part == x), np.flatnonzero(part == y)
+    owner = np.repeat(np.arange(len(texts)), size)
+    _, column, met = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    several = met > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(several.sum()), COLUMNS):
+        some = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        has = np.zeros((len(texts), COLUMNS), np.float32)
+        has[owner[some], column[some] - start] = 1
+        common += has[left] @ has[right].T
+    enough = common * (1 + SIMILARITY) >= SIMILARITY * (size[left][:, None] + size[right]) - 1e-3
+    enough &= component[left][:, None] != component[right]
+    joined: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in joined:
+            node = joined[node]
+        return node
+
+    links = []
+    for i, j in zip(*(found.tolist() for found in np.nonzero(enough))):
+        a, b = sorted((root(int(component[left[i]])), root(int(component[right[j]]))))
+        if a != b and aligned_similarity(texts[left[i]], texts[right[j]]) >= SIMILARITY:
+            joined[b] = a
+            links.append((a, b))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, component) of texts linked by similarity; ``entries`` has (bucket, doc_id).
 
-    First every text of a bucket is compared with the bucket's first, its hub. Where that
-    leaves a bucket with several components, a few of its texts are compared with those of
-    other components, then more, and so on until each pair of a bucket is linked, compared
-    or ruled out. So large groups of copies cost few comparisons a text, and no link is lost.
+    First every text of a bucket is compared with the bucket's first, its hub, so large
+    groups of copies cost one comparison a text. Where that leaves a bucket with several
+    components, all its pairs of texts of different components are compared, within tasks
+    that return links alone. A large bucket is dealt into parts, and each pair of parts is a
+    task of its own. No link between texts of a bucket is lost.
 
-    Texts with the smallest share of shingles of their own link to the most others and come
-    first. Two bounds rule pairs out: texts cannot pair more shingles than either shares with
-    any other text, and, as one minus the similarity is a metric, linked texts differ in their
-    likeness to the hub by at most 1 - ``SIMILARITY``.
+    Texts that share too few shingles with any other text are left out of the second step.
     """
     several = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     met = entries.join(several.select("bucket", "hub"), "bucket").where("doc_id > hub")
@@ -156,48 +192,28 @@ def linked(entries: DataFrame, texts: DataFrame) -> DataFrame:
     compared = stored(met.select("a").union(met.select("b")).distinct().toDF("doc_id"), "compared")
     shingles = texts.join(compared, "doc_id").select("doc_id", text_shingles("text").alias("shingles"))
     shingles = stored(shingles.withColumn("size", F.expr("octet_length(shingles) div 4")), "shingles")
-    near = with_shingles(met, shingles).select("a", "b", "buckets", full_similarity("sa", "sb").alias("near"))
-    near = stored(near, "to-hubs")
-    groups = components(near.where(F.col("near") >= SIMILARITY).select("a", "b")).toDF("doc_id", "component")
-    # One row a text, with its component and its places in buckets.
-    places = near.select(F.col("b").alias("doc_id"), F.transform("buckets", lambda bucket: F.struct(
-        bucket.alias("bucket"), F.col("near").alias("near"))).alias("places"))
-    places = places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-    rest = (shingles.select("doc_id", "size").join(groups, "doc_id", "left").join(places, "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-    rest = stored(rest, "texts")
-    hubs_wanted, done = HUBS, None
-    while True:
-        in_buckets = rest.select("doc_id", "size", "component", F.inline("places"))
-        mixed_up = (in_buckets.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d"))
-                    .where("c < d").select("bucket"))
-        named = in_buckets.join(mixed_up, "bucket")
-        named = stored(named if done is None else named.join(done, ["bucket", "doc_id"], "left_anti"), "entries")
-        if named.isEmpty():
-            return rest.select(F.col("doc_id").alias("node"), "component")
-        own = own_shingles(shingles.join(named.select("doc_id").distinct(), "doc_id"))
-        named = (named.join(own, "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-                 .where(f"size - own >= {SIMILARITY} * size")
-                 .withColumn("rank", F.struct((F.col("own") / F.col("size")).alias("share"), "doc_id")))
-        named = stored(named, "linkable")
-        in_order = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
-        hubs = stored(named.withColumn("place", in_order).where(f"place <= {hubs_wanted}"), "hubs")
-        if hubs.isEmpty():
-            return rest.select(F.col("doc_id").alias("node"), "component")
-        pairs = hubs.alias("x").join(named.alias("y"), F.expr(f"""
-            x.bucket = y.bucket AND x.rank < y.rank AND x.component != y.component
-            AND abs(x.near - y.near) <= {1 - SIMILARITY + 1e-9}
-            AND least(x.size - x.own, y.size - y.own) * {1 + SIMILARITY} >= {SIMILARITY} * (x.size + y.size)"""))
-        pairs = pairs.selectExpr("x.doc_id AS a", "y.doc_id AS b", "x.component AS c", "y.component AS d").distinct()
-        links = with_shingles(pairs, shingles).where(similarity("sa", "sb") >= SIMILARITY)
-        links = stored(links.select(F.col("c").alias("a"), F.col("d").alias("b")).distinct(), "new-links")
-        if not links.isEmpty():
-            merged = components(links).toDF("component", "joined")
-            rest = stored(rest.join(merged, "component", "left").withColumn("component", F.coalesce("joined", "component"))
-                          .drop("joined"), "texts")
-        hubs_wanted *= MORE_HUBS
-        hubs = hubs.select("bucket", "doc_id")
-        done = hubs if done is None else stored(done.union(hubs), "done")
+    near = with_shingles(met, shingles).where(similarity("sa", "sb") >= SIMILARITY).select("a", "b")
+    groups = components(near).toDF("doc_id", "component")
+    buckets = met.groupBy(F.col("b").alias("doc_id")).agg(F.flatten(F.collect_list("buckets")).alias("buckets"))
+    # One row a text, with its component and the buckets in which it is not the hub.
+    named = stored(compared.join(groups, "doc_id", "left").join(buckets, "doc_id", "left")
+                   .withColumn("component", F.coalesce("component", "doc_id")), "named")
+    mixed_up = (named.select("doc_id", "component", F.explode("buckets").alias("bucket")).groupBy("bucket")
+                .agg(F.min("component").alias("c"), F.max("component").alias("d"), F.count("*").alias("n")).where("c < d"))
+    places = (named.select("doc_id", F.explode("buckets").alias("bucket")).join(mixed_up, "bucket").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("bucket", F.ceil(F.col("n") / PART_TEXTS).alias("parts"))).alias("places")))
+    places = stored(places, "places")
+    open_texts = shingles.join(places, "doc_id")
+    linkable = (open_texts.join(own_shingles(open_texts), "doc_id", "left")
+                .where(f"size - coalesce(own, 0) >= {SIMILARITY} * size").join(named.select("doc_id", "component"), "doc_id"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    dealt = (linkable.select("doc_id", "component", "shingles", F.inline("places"))
+             .select("*", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), other)
+             .select("bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "component", "shingles"))
+    links = stored(dealt.groupBy("bucket", "x", "y").applyInArrow(bucket_links, "a long, b long").distinct(), "links")
+    merged = components(links).toDF("component", "joined")
+    return (named.join(merged, "component", "left")
+            .select(F.col("doc_id").alias("node"), F.coalesce("joined", "component").alias("component")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -213,8 +229,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     exact = stored(exact, "exact")
     firsts = stored(exact.select(F.col("first_id").alias("doc_id")), "firsts")
-    sketched = docs.join(firsts, "doc_id", "left_semi").select("doc_id", text_sketches("text").alias("s")).where("s IS NOT NULL")
-    entries = stored(sketched.select("doc_id", F.explode("s").alias("bucket")).distinct(), "sketches")
+    # Sketches are smaller than texts, so copies go after sketching, one row a text.
+    sketched = docs.where("doc_id IS NOT NULL").select("doc_id", text_sketches("text").alias("s")).where("s IS NOT NULL")
+    sketched = stored(sketched, "sketches").join(firsts, "doc_id", "left_semi")
+    entries = stored(sketched.select("doc_id", F.explode("s").alias("bucket")).distinct(), "entries")
     groups = linked(entries, docs.select("doc_id", "text"))
     classes = stored(exact.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
                      .select("digest", "n_copies", F.coalesce("component", "first_id").alias("class_id")), "classes")
