@@ -9,6 +9,15 @@ from reviewflow.session import fresh_dir
 
 # Words are runs of characters other than blank, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
+ARROW_BATCH_BYTES = "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound what Spark hands to a Python worker at once by bytes, as texts differ much in length.
+
+    The setting stays with the session, so that it also holds for results that run later.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -18,6 +27,7 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back: later steps
     neither repeat its work nor depend on executors that may be lost."""
+    use_small_batches(df.sparkSession)
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
