@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.llm.tables import read, stored, words
+from reviewflow.llm.tables import broadcast_if_small, read, stored, words
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -108,7 +108,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A column ``copies`` of ``docs`` itself is replaced.
     """
     taken = mixed(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
-    taken = stored(taken, "taken")
+    taken = broadcast_if_small(stored(taken, "taken"))
     return docs.drop("copies").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 

@@ -10,6 +10,8 @@ from reviewflow.session import fresh_dir
 # Words are runs of characters other than blank, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 ARROW_BATCH_BYTES = "4m"
+# At two numbers a row, about 30 MB.
+MOST_BROADCAST_ROWS = 2_000_000
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -33,6 +35,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """A stored table of a few numbers a row, marked for broadcast if it has at most ``MOST_BROADCAST_ROWS``.
+
+    Texts that are joined with it then need no shuffle. Larger tables are left to Spark.
+    """
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_ROWS else ids
+
+
 def words(text: Column) -> Column:
     """The words of a text; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")

@@ -131,13 +131,11 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the texts predicted to be toxic, all columns as they were.
-
-    The scoring pass stores only hashes of toxic texts, so it never holds whole texts to write.
-    """
-    digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    toxic = with_toxicity(docs.select("doc_id", "text"), labels).where("predicted = 1").select(digest.alias("_toxic"))
-    return docs.join(stored(toxic.distinct(), "toxic"), digest == F.col("_toxic"), "left_anti")
+    """``docs`` without the texts predicted to be toxic, all columns as they were."""
+    others = F.struct(*(F.col(name) for name in docs.columns if name not in ("doc_id", "text")), F.lit(0).alias("_"))
+    scored = with_toxicity(docs.select("doc_id", "text", others.alias("_others")), labels)
+    return scored.where("predicted = 0").select(*(
+        name if name in ("doc_id", "text") else F.col("_others")[name].alias(name) for name in docs.columns))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
