@@ -14,6 +14,7 @@ from reviewflow.functions import jsonfields as J
 from reviewflow.functions.text import norm_text, trim_ws, word_count, word_tokens
 from reviewflow.operators.ranking import global_rank, top_k_per_group
 from reviewflow.operators.reviews import rating_in_range
+from reviewflow.session import stored
 
 # Rating bands: name, lower bound (inclusive), upper bound (exclusive, the last one inclusive).
 RATING_BANDS = [("poor", 1.0, 2.0), ("mixed", 2.0, 3.5), ("good", 3.5, 4.5), ("excellent", 4.5, 5.0)]
@@ -284,19 +285,18 @@ def helpful_reviews_per_product(current: DataFrame, k: int = 3) -> DataFrame:
 def taxonomy_ancestors(tree: DataFrame) -> DataFrame:
     """(category_id, ancestor_id) for every node and each of its ancestors, itself included.
 
-    Walks parent links one level per step; the number of steps is the depth of
-    the taxonomy, read from the data.
+    Every step joins the pairs found so far with themselves, which doubles their reach, until
+    no pair is new. So any depth takes few steps, and parents that form a circle end too.
     """
-    pairs = tree.select("category_id", F.col("category_id").alias("ancestor_id"), F.col("parent_id").alias("_next"))
-    parents = tree.select(F.col("category_id").alias("_next"), F.col("parent_id").alias("_up"))
-    depth = tree.agg(F.max("level")).first()[0] or 0
-    frontier = pairs
-    out = pairs.select("category_id", "ancestor_id")
-    for _ in range(max(depth - 1, 0)):
-        step = frontier.filter(F.col("_next").isNotNull()).join(parents, "_next", "inner")
-        frontier = step.select("category_id", F.col("_next").alias("ancestor_id"), F.col("_up").alias("_next"))
-        out = out.unionByName(frontier.select("category_id", "ancestor_id"))
-    return out.distinct()
+    itself = tree.select("category_id", F.col("category_id").alias("ancestor_id"))
+    known = stored(itself.union(tree.where("parent_id IS NOT NULL").select("category_id", "parent_id")).distinct(), "ancestors")
+    n, before = known.count(), 0
+    while n > before:
+        further = known.select(F.col("category_id").alias("ancestor_id"), F.col("ancestor_id").alias("_further"))
+        known = stored(known.join(further, "ancestor_id").select("category_id", F.col("_further").alias("ancestor_id"))
+                       .union(known).distinct(), "ancestors")
+        n, before = known.count(), n
+    return known
 
 
 def category_tree_rollup(reviews: DataFrame, products: DataFrame, tree: DataFrame) -> DataFrame:
