@@ -22,8 +22,8 @@ from reviewflow.llm.word_hashes import mixed
 Q = 10
 WINDOW = 120
 EDITS = 0.08
-# Shorter items say too little to tell a leak from common speech.
-MIN_CHARS = 40
+# Shorter items say too little to tell an edited copy from common speech: only exact copies count.
+EXACT_BELOW = 40
 # Benchmark text is searched in blocks of so many characters, each sent to the executors.
 BLOCK_CHARS = 4_000_000
 FILTER_BITS = 22
@@ -70,7 +70,12 @@ class Passages:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[(self.keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
         self.length = np.minimum([len(text) for _, text in items], WINDOW)
-        self.edits = (self.length * EDITS).astype(np.int64)
+        self.edits = np.where(self.length < EXACT_BELOW, 0, self.length * EDITS).astype(np.int64)
+        # Items without a q-gram, by their text.
+        self.tiny: dict[str, list[int]] = {}
+        for item, text in items:
+            if len(text) < Q:
+                self.tiny.setdefault(text, []).append(item)
         self.least = np.maximum(1, self.length + 1 - Q * (self.edits + 1))
 
     def regions(self, text: str) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -103,7 +108,7 @@ class Passages:
 
     def find(self, text: str) -> list[dict]:
         """The items found in a text, with the stretch found and the fewest edits of any window."""
-        best: dict[int, list[int]] = {}
+        best = {item: [0, len(text), 0] for item in self.tiny.get(text, [])}
         chars = None
         for i, first, starts in self.regions(text):
             if chars is None:
@@ -141,9 +146,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, start, end, edits): benchmark items (item_id, text) found in texts.
 
     An item is found where any ``WINDOW`` characters of it in a row, or all of a shorter
-    item, occurs with at most ``EDITS`` edits a character. Case and spacing do not count;
-    start and end are characters of the lower-cased text with single blanks. Null and
-    empty texts hold nothing; null items and items under ``MIN_CHARS`` are not searched.
+    item, occurs with at most ``EDITS`` edits a character. Items under ``EXACT_BELOW``
+    characters must occur exactly, and those under ``Q`` be the whole text. Case and spacing
+    do not count; start and end are characters of the lower-cased text with single blanks.
+    Null and empty texts hold nothing; null and empty items are not searched.
     The benchmark goes to the executors in blocks of bounded size, one pass each.
     """
     spark = docs.sparkSession
@@ -161,7 +167,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found, block, size = [], [], 0
     for item in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").toLocalIterator():
         text = normal(item["text"])
-        if len(text) >= MIN_CHARS:
+        if text:
             block.append((item["item_id"], text))
             size += len(text)
         if size >= BLOCK_CHARS:

@@ -15,6 +15,7 @@ from reviewflow.llm.tables import read, stored
 # (verdict, host and path prefix): a rule fits its host and all subdomains.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
+# Levels of a template tree.
 DEPTH = 6
 # So many different segments in one place are a variable, not a choice.
 MANY = 12
@@ -49,18 +50,18 @@ def rule_columns(rules: tuple[tuple[str, str], ...]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def templates(counts: DataFrame) -> DataFrame:
+def templates(counts: DataFrame, most: int) -> DataFrame:
     """``counts`` (host, segments, n, bad, good: a row for each distinct path) with ``levels``: the node
     of the template tree at each depth, from the host down.
 
     Level by level, a segment becomes * if it has a digit or its place under the same parent
     has ``MANY`` values or more. Of the values left, those whose labelled pages have like
     shares of bad ones become one branch, {bad}, {good} or {mixed}; unlabelled ones keep
-    their names. Deeper segments than ``DEPTH`` count as one.
+    their names. The segments from the ``most``-th on count as one.
     """
     now = counts.withColumn("node", F.col("host")).withColumn("levels", F.array("host"))
-    for depth in range(DEPTH):
-        last = F.array_join(F.slice("segments", depth + 1, 1 << 20), "/") if depth == DEPTH - 1 else F.get("segments", F.lit(depth))
+    for depth in range(most):
+        last = F.array_join(F.slice("segments", depth + 1, 1 << 20), "/") if depth == most - 1 else F.get("segments", F.lit(depth))
         now = now.withColumn("segment", F.when(F.size("segments") > depth, F.when(last.rlike(VARIABLE), "*").otherwise(last)))
         values = now.where("segment IS NOT NULL").groupBy("node", "segment").agg(F.sum("bad").alias("b"), F.sum("good").alias("g"))
         places = values.groupBy("node").agg(F.count("*").alias("kinds"), F.sum("b").alias("pb"), F.sum("g").alias("pg"))
@@ -78,7 +79,8 @@ def templates(counts: DataFrame) -> DataFrame:
     return now
 
 
-def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
+def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple[str, str], ...] = RULES,
+           depth: int = DEPTH) -> DataFrame:
     """``pages`` with host, path, rule, template, bad_share and verdict (allow or block).
 
     Labelled pages are those in ``labels`` (page_id, bad 0 or 1) or, without that table,
@@ -87,6 +89,7 @@ def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple
     fitting rule gives the verdict; else a page is blocked if its template has more bad than good
     labelled pages of its own and its share exceeds ``BLOCK_SHARE``. A null
     url or one without :// has an empty host and path. Columns of these names are replaced.
+    Templates are ``depth`` segments deep; what follows in longer paths counts as one segment.
     """
     rule, decided = rule_columns(rules)
     pages = pages.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
@@ -100,7 +103,7 @@ def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple
     counts = stored(known.groupBy("host", shape.alias("shape")).agg(
         F.count("*").alias("n"), F.count_if(F.col("bad") == 1).alias("bad"), F.count_if(F.col("bad") == 0).alias("good"))
         .withColumn("segments", segments), "paths")
-    tree = templates(counts)
+    tree = templates(counts, depth)
     tree = tree.withColumn("template", F.element_at("levels", -1))
     own = F.col("at") == F.col("template")
     nodes = (tree.select(F.explode("levels").alias("at"), "template", "bad", "good").groupBy("at")
@@ -110,7 +113,7 @@ def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple
              .agg(F.sort_array(F.collect_list(F.struct("depth", "b", "g", "own_b", "own_g", "at"))).alias("steps")))
     last = F.element_at("steps", -1)
     # What each level has besides the next one, and at the end the template's own pages.
-    below = F.concat(F.transform(F.slice("steps", 2, DEPTH + 1), lambda x: F.struct(x["b"].alias("b"), x["g"].alias("g"))),
+    below = F.concat(F.transform(F.slice("steps", 2, depth + 1), lambda x: F.struct(x["b"].alias("b"), x["g"].alias("g"))),
                      F.array(F.struct(last["own_b"].alias("b"), last["own_g"].alias("g"))))
     rest = F.zip_with("steps", below, lambda x, y: F.struct((x["b"] - y["b"]).alias("b"), (x["g"] - y["g"]).alias("g")))
     smoothed = F.aggregate(F.concat(rest, F.slice(below, -1, 1)), F.lit(PRIOR),

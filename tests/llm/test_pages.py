@@ -50,3 +50,11 @@ def test_large_ids_survive_beside_missing_ones(spark, tmp_path):
     found = read_records(write_archives(pages, str(tmp_path)), str(tmp_path)).collect()
     assert {r["page_id"]: r["refers_to"] for r in found} == {first: None, first + 2: first, None: None, 5: None}
     assert read_records(write_archives(pages.limit(0), str(tmp_path)), str(tmp_path)).count() == 0
+
+
+def test_templates_reach_as_deep_as_asked(spark):
+    pages = spark.createDataFrame([(i, f"http://h.org/a/b/c/d/e/f/g/{'ads' if i % 2 else 'news'}/{i}") for i in range(100)],
+                                  "page_id long, url string")
+    labels = pages.where("page_id < 60").selectExpr("page_id", "int(page_id % 2) AS bad")
+    found = judged(pages, labels, rules=(), depth=9).where("page_id >= 60").collect()
+    assert all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in found)

@@ -70,3 +70,64 @@ def test_a_passage_is_found_where_the_first_document_has_only_part_of_it(spark):
         later |= {3 * k + 1: [], 3 * k + 2: [(0, 51)]}
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
     assert {r["doc_id"]: [tuple(s) for s in r["later"]] for r in repeated_passages(docs).collect()} == later
+
+
+def test_short_benchmark_items_are_found_only_as_they_are(spark):
+    items = [(1, "Is the sky blue today?"), (2, "Yes, so"), (3, "")]
+    texts = ["He asked: is the  SKY blue today? No.", "is the sky blue, today?", "yes,\nso", "Yes, so it is", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 10, 32, 0), (2, 2, 0, 7, 0)]
+
+
+def fewest_edits(item, text):
+    """Edits between ``item`` and the part of ``text`` most like it, by the full table of costs."""
+    above = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        row = [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j - 1] + (a != b), above[j] + 1, row[-1] + 1))
+        above = row
+    return min(above)
+
+
+def test_benchmark_leaks_equal_a_full_alignment(spark):
+    pick = random.Random(7)
+    items = [(k, " ".join(words(f"item {k}", 30))[:size].strip()) for k, size in enumerate((44, 52, 63, 80, 100, 119))]
+    texts = []
+    for n in range(60):
+        copy = list(items[n % len(items)][1])
+        for _ in range(pick.randrange(13)):
+            at = pick.randrange(len(copy))
+            copy[at:at + 1] = pick.choice(["", "q", copy[at] + "z"])
+        texts.append(" ".join(words(f"left {n}", n % 7) + ["".join(copy)] + words(f"right {n}", n % 5)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    wanted = {(n, k) for n, text in enumerate(texts) for k, item in items
+              if fewest_edits(item, " ".join(text.split())) <= int(len(item) * 0.08)}
+    assert {(r["doc_id"], r["item_id"]) for r in found} == wanted and 10 < len(wanted) < 60
+
+
+def test_repeated_passages_equal_a_search_of_all_runs(spark):
+    pick = random.Random(11)
+    pool = [words(f"pool {k}", pick.randrange(40, 90)) for k in range(12)]
+    texts = {}
+    for n in range(40):
+        text = []
+        for k in range(pick.randrange(1, 4)):
+            passage = pick.choice(pool)
+            cut = pick.randrange(12)
+            text += words(f"own {n} {k}", pick.randrange(30)) + passage[cut:len(passage) - pick.randrange(12)]
+        texts[n] = text
+    holders = {}
+    for n, text in texts.items():
+        for i in range(len(text) - 49):
+            holders.setdefault(tuple(text[i:i + 50]), set()).add(n)
+    wanted = {}
+    for n, text in texts.items():
+        inside = {i + j for i in range(len(text) - 49) if len(holders[tuple(text[i:i + 50])]) > 1 for j in range(50)}
+        if inside:
+            wanted[n] = inside
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: {i for s, e in r["spans"] for i in range(s, e)} for r in repeated_passages(docs).collect() if r["spans"]}
+    assert found == wanted and len(wanted) > 10
