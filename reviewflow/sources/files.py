@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RESULT_SCHEMA = "category string, avg_rating double"
@@ -48,25 +48,30 @@ def result_read(spark: SparkSession, path: str, schema: str = RESULT_SCHEMA) ->
             .csv(os.path.join(path, "part-*")))
 
 
-def read_landing_files(spark: SparkSession, root: str, streaming: bool = False,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw landing files as (file_name, line_no, line), ``file_name`` relative to ``root``.
+def landing_line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of newly arrived landing files as (file_name, block, line), ``file_name`` relative to ``root``.
 
-    Each file is read whole so lines keep their 1-based numbers; landing files
-    are expected to be well below the 2 GB limit of one string.
+    Large files are read in several blocks at once; ``block`` is where a line's block starts in its file.
     """
     src = root.rstrip("/")
-    if streaming:
-        r = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = r.format("text").load(src)
-    else:
-        df = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(src)
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_replace(path, r"^(file:)?/*" + _escape(os.path.abspath(src)) + "/", "")
-    return (df.select(rel.alias("file_name"), F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"))
-              .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"))
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    name = F.regexp_replace(F.col("_metadata.file_path"), r"^(file:)?/*" + _escape(os.path.abspath(src)) + "/", "")
+    return reader.format("text").load(src).select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) with 1-based numbers, from (file_name, block, line) in the order of reading.
+
+    A block's lines are counted where they are read; only the counts of the blocks are put in order.
+    """
+    lines = lines.withColumn("at", F.monotonically_increasing_id())
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 def _escape(path: str) -> str:

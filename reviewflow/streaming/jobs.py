@@ -21,7 +21,7 @@ from reviewflow.operators.ranking import top_k_per_group
 from reviewflow.operators.reviews import rating_in_range
 from reviewflow.session import use_utc
 from reviewflow.sources import topics as topic_io
-from reviewflow.sources.files import read_landing_files
+from reviewflow.sources.files import landing_line_stream, number_lines
 from reviewflow.sources.tables import SCHEMAS
 from reviewflow.streaming import sinks
 from reviewflow.streaming.state import choose_per_key
@@ -221,40 +221,49 @@ def run_vote_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- windows and sessions
 
+def _first_loads(spark: SparkSession, rows: DataFrame, values: list[str], out: str, name: str, delay: str) -> DataFrame:
+    """(review_id, review_time, ``values``...) of each review's row with the smallest ingested_at.
+
+    The stream's state holds the choice for every review that the watermark has not passed; rows
+    behind the watermark are dropped. Each batch appends the choices that it touched to a log.
+    """
+    first = F.min_by(F.struct("ingested_at", *values), "ingested_at").alias("row")
+    chosen = (rows.withWatermark("review_time", delay).groupBy("review_id", "review_time").agg(first)
+              .select("review_id", "review_time", "row.*"))
+    log = os.path.join(out, name)
+    run_available(chosen.writeStream.outputMode("update").foreachBatch(sinks.batch_log_writer(log)), out, name)
+    return (spark.read.parquet(log).groupBy("review_id")
+            .agg(F.min_by(F.struct("review_time", *values), "ingested_at").alias("row")).select("review_id", "row.*"))
+
+
 def run_daily_window_ratings(spark: SparkSession, source: str, out: str, delay: str = "120 days") -> DataFrame:
-    """Daily tumbling windows per category by review time, late rows behind the watermark dropped."""
+    """Daily tumbling windows per category by review time, late rows behind the watermark dropped.
+
+    A review counts once, with its valid row of smallest ingested_at.
+    """
     rows = _records_stream(spark, source)
     cat = trim_ws(F.col("category"))
     valid = rows.filter(rating_in_range(F.col("rating")) & (F.length(cat) > 0)).withColumn("category", cat)
-    agg = (valid.withWatermark("review_time", delay).dropDuplicates(["review_id"])
+    agg = (_first_loads(spark, valid, ["category", "rating"], out, "windows", delay)
            .groupBy(F.window("review_time", "1 day"), "category")
            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("avg_rating")))
-    agg = agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                     "category", "n_reviews", "avg_rating")
-    log = os.path.join(out, "windows")
-    run_available(agg.writeStream.outputMode("update").foreachBatch(sinks.batch_log_writer(log)), out, "windows")
-    return sinks.latest_per_key(spark.read.parquet(log), ["window_start", "category"])
+    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "category", "n_reviews", "avg_rating")
 
 
 def run_reviewer_sessions(spark: SparkSession, source: str, out: str, gap: str = "30 minutes",
                           delay: str = "120 days") -> DataFrame:
-    """Session windows of each reviewer's reviews (gap ``gap``), late rows behind the watermark dropped."""
-    rows = _records_stream(spark, source).select("review_id", "reviewer_id", "product_id", "review_time")
-    agg = (rows.withWatermark("review_time", delay).dropDuplicates(["review_id"])
+    """Session windows of each reviewer's reviews (gap ``gap``), late rows behind the watermark dropped.
+
+    A review counts once, with its row of smallest ingested_at.
+    """
+    rows = _records_stream(spark, source)
+    agg = (_first_loads(spark, rows, ["reviewer_id", "product_id"], out, "sessions", delay)
            .groupBy("reviewer_id", F.session_window("review_time", gap))
            .agg(F.count(F.lit(1)).alias("n_reviews"), F.collect_set("product_id").alias("_products")))
-    agg = agg.select("reviewer_id", F.col("session_window.start").alias("session_start"),
-                     F.col("session_window.end").alias("session_end"), "n_reviews",
-                     F.size("_products").cast("bigint").alias("n_products"))
-    # Session windows support append and complete output. Append would hold back every session the
-    # watermark has not closed, so the complete result is written per batch (overwriting the last one).
-    path = os.path.join(out, "sessions")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(write), out, "sessions")
-    return spark.read.parquet(path)
+    return agg.select("reviewer_id", F.col("session_window.start").alias("session_start"),
+                      F.col("session_window.end").alias("session_end"), "n_reviews",
+                      F.size("_products").cast("bigint").alias("n_products"))
 
 
 def run_hourly_closed_windows(spark: SparkSession, source: str, out: str, delay: str = "1 hour") -> DataFrame:
@@ -297,8 +306,9 @@ def run_low_rating_alerts(spark: SparkSession, source: str, out: str, min_review
     write_alerts = sinks.batch_log_writer(alert_log, lambda b: b.filter(is_alert))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_state(batch, batch_id)
-        write_alerts(batch, batch_id)
+        with sinks.persisted(batch) as kept:
+            write_state(kept, batch_id)
+            write_alerts(kept, batch_id)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(write), out, "windows")
     latest = sinks.latest_per_key(spark.read.parquet(state_log), ["window_start", "product_id"])
@@ -310,7 +320,9 @@ def run_low_rating_alerts(spark: SparkSession, source: str, out: str, min_review
 def run_dedup_messages(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Each distinct (topic, key, value, timestamp) passed on once; no watermark, so nothing is late."""
     stream = _topic_stream(spark, source, None)
-    distinct = stream.dropDuplicates(["topic", "key", "value", "timestamp"]).select("topic", "key", "value", "timestamp")
+    # The state remembers digests, not whole messages.
+    digests = stream.withColumns({"_key": F.unhex(F.sha2("key", 256)), "_value": F.unhex(F.sha2("value", 256))})
+    distinct = digests.dropDuplicates(["topic", "_key", "_value", "timestamp"]).select("topic", "key", "value", "timestamp")
     path = os.path.join(out, "messages")
     run_available(distinct.writeStream.format("parquet").option("path", path), out, "messages")
     return spark.read.parquet(path)
@@ -347,8 +359,11 @@ def run_review_vote_join(spark: SparkSession, source: str, out: str, within: str
 def run_file_ingest(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Append the non-blank lines of newly arrived landing files to a table, each file exactly once."""
     use_utc(spark)
-    lines = read_landing_files(spark, landing, streaming=True, max_files_per_trigger=8)
-    cleaned = lines.withColumn("line", clean_line(F.col("line"))).filter(F.length("line") > 0)
+
+    def cleaned(lines: DataFrame) -> DataFrame:
+        return number_lines(lines).withColumn("line", clean_line(F.col("line"))).filter(F.length("line") > 0)
+
     path = os.path.join(out, "lines")
-    run_available(cleaned.writeStream.format("parquet").option("path", path), out, "lines")
-    return spark.read.parquet(path)
+    lines = landing_line_stream(spark, landing, max_files_per_trigger=8)
+    run_available(lines.writeStream.foreachBatch(sinks.batch_log_writer(path, cleaned)), out, "lines")
+    return sinks.read_batch_log(spark, path, "file_name string, line_no bigint, line string").drop("_batch")
