@@ -364,6 +364,6 @@ def run_file_ingest(spark: SparkSession, landing: str, out: str) -> DataFrame:
         return number_lines(lines).withColumn("line", clean_line(F.col("line"))).filter(F.length("line") > 0)
 
     path = os.path.join(out, "lines")
-    lines = landing_line_stream(spark, landing, max_files_per_trigger=8)
+    lines = landing_line_stream(spark, landing, max_files_per_trigger=1000)
     run_available(lines.writeStream.foreachBatch(sinks.batch_log_writer(path, cleaned)), out, "lines")
     return sinks.read_batch_log(spark, path, "file_name string, line_no bigint, line string").drop("_batch")
