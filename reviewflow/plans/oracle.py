@@ -137,7 +137,30 @@ SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_
 FROM d GROUP BY topic, "partition"
 """
 
+PRODUCTS_REVIEWED_TOGETHER_SQL = """
+WITH cur AS (
+  SELECT * FROM review_records
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
+),
+p AS (SELECT DISTINCT product_id, reviewer_id FROM cur),
+n AS (SELECT product_id, count(*) AS n FROM p GROUP BY product_id),
+c AS (
+  SELECT a.product_id, b.product_id AS also_product_id, count(*) AS n_common
+  FROM p a JOIN p b ON a.reviewer_id = b.reviewer_id AND a.product_id <> b.product_id
+  GROUP BY ALL
+),
+s AS (
+  SELECT c.*, n_common / (x.n + y.n - n_common) AS similarity
+  FROM c JOIN n x ON x.product_id = c.product_id JOIN n y ON y.product_id = c.also_product_id
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, also_product_id) AS rank,
+       also_product_id, n_common, similarity
+FROM s WHERE n_common >= 2 AND similarity >= 0.1::DOUBLE
+QUALIFY rank <= 5
+"""
+
 ORACLE_SQL = {
+    "products_reviewed_together": PRODUCTS_REVIEWED_TOGETHER_SQL,
     "keyed_snapshot": KEYED_SNAPSHOT_SQL,
     "topic_summary": TOPIC_SUMMARY_SQL,
     "avg_rating_per_category": AVG_RATING_PER_CATEGORY_SQL,

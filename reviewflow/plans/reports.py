@@ -7,11 +7,12 @@ stored tables, and returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.operators import activity, analytics as A, graph, recommender
+from reviewflow.operators import activity, also_reviewed, analytics as A, fair_ratings, graph, recommender, search_index
 from reviewflow.operators import reviews as R
 from reviewflow.operators.ratings import avg_rating_per_category as _avg_per_category
 from reviewflow.session import fresh_dir, stored, use_utc
@@ -292,3 +293,23 @@ def active_reviewers_by_date_range(spark: SparkSession, base: str, days: int = 3
     found = activity.active_reviewers(summaries, ranges).withColumnRenamed("last_day", "day")
     return found.join(summaries.select("category", "day"), ["category", "day"], "left_semi").select(
         "category", "day", "n_reviews", "active_reviewers")
+
+
+def products_reviewed_together(spark: SparkSession, base: str) -> DataFrame:
+    """For each product the five products that share most reviewers with it."""
+    return also_reviewed.also_reviewed(_current(spark, base, "product_id", "reviewer_id"))
+
+
+def reviewer_adjusted_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Average product ratings, and the same corrected for harsh and lenient reviewers."""
+    return fair_ratings.adjusted_ratings(_valid(spark, base))
+
+
+SEARCHES = ("battery broke after two weeks", "Quiet fan, easy to clean", "très bien")
+
+
+def review_search_index(spark: SparkSession, base: str, searches: Sequence[str] = SEARCHES, folder: str | None = None) -> DataFrame:
+    """Write a word index of all review texts, and answer ``searches`` from it with ten reviews each."""
+    folder = folder or fresh_dir(spark, "search-index")
+    search_index.build_index(_current(spark, base, "review_text"), folder)
+    return search_index.search(spark, folder, searches)
