@@ -28,6 +28,19 @@ PRIOR = 0.2
 # Branches are alike if their shares of bad pages differ by less than this many standard errors.
 ALIKE = 2.0
 
+# Markup, and the symbols that stand for or hide letters in spam.
+TAG = r"<[^<>]*>"
+NOT_SYMBOL = r"[^#*$%]+"
+# A page is bad if more than this share of its text, blanks aside, is such symbols.
+SYMBOL_SHARE = 0.03
+
+
+def page_labels(pages: DataFrame) -> DataFrame:
+    """(page_id, bad) for every page, by its html alone: 1 if it has no text or is full of symbols, else 0."""
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), TAG, " ")
+    size, symbols = F.length(F.regexp_replace(text, r"\s+", "")), F.length(F.regexp_replace(text, NOT_SYMBOL, ""))
+    return pages.select("page_id", ((size == 0) | (symbols > size * SYMBOL_SHARE)).cast("int").alias("bad"))
+
 
 def host(url: Column) -> Column:
     """From the first :// up to / ? # or the end, A-Z in lower case; empty without a ://."""
@@ -127,6 +140,7 @@ def judged(pages: DataFrame, labels: DataFrame | None = None, rules: tuple[tuple
 
 
 def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict on the URL of every page; pages that a rule decides are the labelled ones."""
-    return judged(read(spark, base, "pages").select("page_id", "url")).select(
+    """Verdict on the URL of every page. Templates are judged by the html of their pages, not by the rules."""
+    pages = read(spark, base, "pages")
+    return judged(pages.select("page_id", "url"), page_labels(pages)).select(
         "page_id", "host", "path", "rule", "verdict", "template", "bad_share")

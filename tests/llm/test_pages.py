@@ -1,7 +1,7 @@
 import base64
 import hashlib
 
-from reviewflow.llm.url_filter import judged
+from reviewflow.llm.url_filter import judged, page_labels
 from reviewflow.llm.warc import read_records, write_archives
 
 
@@ -58,3 +58,16 @@ def test_templates_reach_as_deep_as_asked(spark):
     labels = pages.where("page_id < 60").selectExpr("page_id", "int(page_id % 2) AS bad")
     found = judged(pages, labels, rules=(), depth=9).where("page_id >= 60").collect()
     assert all((r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in found)
+
+
+def test_templates_are_rejected_for_what_their_pages_hold(spark):
+    # Made-up pages: one branch of the host holds spam, the other clean text; most hosts have no bad branch.
+    spam, clean = "<p>Ch%%%ap p***s n$$$w</p>", "<p style='width:100%'>A clean page, 5% off.</p>" + "<i>plain words</i> " * 9
+    rows = [(i, f"http://a.org/deals/{i}", spam if i % 8 else clean) for i in range(40)]
+    rows += [(100 + i, f"http://a.org/guides/{i}", clean if i % 8 else spam) for i in range(40)]
+    rows += [(200, "http://b.org/one", spam), (201, "http://b.org/two", None), (202, None, spam), (203, "http://c.com/deals/1", spam)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    labels = {r["page_id"]: r["bad"] for r in page_labels(pages).collect()}
+    assert all(labels[i] == (html != clean) for i, _, html in rows)
+    found = {r["page_id"]: r["verdict"] for r in judged(pages, page_labels(pages)).collect()}
+    assert found == {i: "block" if i < 100 else "allow" for i, _, _ in rows}
