@@ -27,6 +27,16 @@ def parse(text: Column) -> Column:
     return F.when(F.try_variant_get(values, "$[1]", "bigint") == mark, F.variant_get(values, "$[0]", "variant"))
 
 
+def once(**fields: Column) -> Column:
+    """Columns to ``select`` that are computed once a row, whatever later steps refer to them.
+
+    Spark moves a filter on computed columns below the step that computes them, and then
+    repeats their expressions, parsing included, for every mention. It cannot do so with
+    the columns of an unnested array.
+    """
+    return F.inline(F.array(F.struct(*(c.alias(name) for name, c in fields.items()))))
+
+
 def is_object(text: Column, v: Column) -> Column:
     """True when the text parsed and its top-level value is an object."""
     return F.coalesce(v.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))

@@ -70,3 +70,14 @@ def test_encode_round_trip(spark, sf):
                                                "review_id bigint, review_time timestamp").alias("j"))
     bad = back.filter((F.col("j.review_id") != F.col("review_id")) | F.col("j.review_time").isNull())
     assert bad.count() == 0
+
+
+def test_messages_are_parsed_once(spark):
+    # A made-up message for the test.
+    messages = _msgs(spark, [(b"k", b'{"review_id": 1, "category": "Books", "rating": 4}', "reviews", 0, 1, None, 0)]).repartition(1)
+    valid = T.valid_reviews(T.decode_reviews(messages))
+    assert [(r["review_id"], r["category"], r["rating"]) for r in valid.collect()] == [(1, "Books", 4.0)]
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    # Once to tell whether the text is one value, and once for that value.
+    print(plan)
+    assert 1 <= plan.lower().count("parsejson") <= 2
