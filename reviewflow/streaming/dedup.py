@@ -49,7 +49,7 @@ def passed_messages(batch: DataFrame, remembered: DataFrame, hours: int) -> Data
     return copies.join(remembered, "digest", "left").select("message.*", F.explode(times).alias("timestamp"), "digest")
 
 
-def run_dedup_within_delay(spark: SparkSession, source: str, out: str, hours: int = 168) -> DataFrame:
+def run_dedup_within_delay(spark: SparkSession, source: str, out: str, hours: int = 168, files_per_batch: int = 1) -> DataFrame:
     """Pass on each message of the topic dump ``source`` unless a copy has passed within ``hours`` before it.
 
     Messages arrive in order of their timestamps. Each batch reads what the batch before it
@@ -75,6 +75,6 @@ def run_dedup_within_delay(spark: SparkSession, source: str, out: str, hours: in
             path = spark._jvm.org.apache.hadoop.fs.Path(spent.pop(0))
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    stream = topic_io.read_dump(spark, source, streaming=True, max_files_per_trigger=1).select("topic", "key", "value", "timestamp")
+    stream = topic_io.read_dump(spark, source, streaming=True, max_files_per_trigger=files_per_batch).select("topic", "key", "value", "timestamp")
     run_available(stream.writeStream.foreachBatch(write), out, "dedup")
     return spark.read.parquet(messages).select("topic", "key", "value", "timestamp")

@@ -33,14 +33,14 @@ def routed(messages: DataFrame) -> DataFrame:
                          headers.alias("headers"))
 
 
-def run_validate_route(spark: SparkSession, source: str, out: str) -> DataFrame:
+def run_validate_route(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Route what has arrived in the topic dump ``source`` to a dump of both target topics under ``out``.
 
     A batch that is cut off before its progress is saved is published again after a
     restart, as by a live topic; ``routed_messages`` takes each source message once.
     """
     use_utc(spark)
-    messages = topic_io.read_dump(spark, source, REVIEWS, streaming=True, max_files_per_trigger=1)
+    messages = topic_io.read_dump(spark, source, REVIEWS, streaming=True, max_files_per_trigger=files_per_batch)
     target = os.path.join(out, "routed")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
