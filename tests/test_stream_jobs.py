@@ -79,3 +79,17 @@ def test_a_review_leaves_the_partition_it_moves_from(spark, tmp_path):
     merge([(1, 4.0, one, None), (2, 3.0, two, None)])
     for _ in range(2):
         assert merge([(1, 5.0, two, one)]) == [(1, 5.0, two), (2, 3.0, two)]
+
+
+def files_below(folder):
+    return {name: len([f for f in os.listdir(os.path.join(folder, name)) if f.endswith(".parquet")])
+            for name in os.listdir(folder) if "=" in name}
+
+
+def test_merged_tables_get_few_files_from_many_tasks(spark, tmp_path):
+    rows = spark.range(400).repartition(8).selectExpr("id", "id AS n", "DATE'2024-01-01' + int(id % 3) AS day")
+    keyed, dated = str(tmp_path / "keyed"), str(tmp_path / "dated")
+    sinks.merge_keyed(spark, rows, keyed, "id", ["n"], "id bigint, n bigint, day date", buckets=4)
+    sinks.merge_partitions(spark, rows.selectExpr("*", "DATE(NULL) AS old_day"), dated, "id", "day", "id bigint, n bigint, day date")
+    assert set(files_below(keyed).values()) == set(files_below(dated).values()) == {1}
+    assert spark.read.parquet(keyed).count() == spark.read.parquet(dated).count() == 400
