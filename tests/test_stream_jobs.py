@@ -93,3 +93,14 @@ def test_merged_tables_get_few_files_from_many_tasks(spark, tmp_path):
     sinks.merge_partitions(spark, rows.selectExpr("*", "DATE(NULL) AS old_day"), dated, "id", "day", "id bigint, n bigint, day date")
     assert set(files_below(keyed).values()) == set(files_below(dated).values()) == {1}
     assert spark.read.parquet(keyed).count() == spark.read.parquet(dated).count() == 400
+
+
+def test_averages_follow_edits_and_keep_a_current_table(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    arrive(spark, src, 1, [review(1, "a", 0, 1, rating=2.0), review(2, "b", 0, 1, rating=4.0), review(3, "c", 0, 1, category="Toys")])
+    jobs.run_warehouse_category_averages(spark, src, out)
+    arrive(spark, src, 2, [review(1, "a", 0, 2, rating=5.0), review(3, "c", 0, 2, category=None), review(2, "b", 0, 0, rating=1.0)])
+    found = [tuple(r) for r in jobs.run_warehouse_category_averages(spark, src, out).collect()]
+    assert found == [("Books", 2, 9.0, 4.5)]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/current").collect()] == found
+    assert spark.read.parquet(f"{out}/checkpoint/choices").count() == 6
