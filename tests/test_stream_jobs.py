@@ -104,3 +104,27 @@ def test_averages_follow_edits_and_keep_a_current_table(spark, tmp_path):
     assert found == [("Books", 2, 9.0, 4.5)]
     assert [tuple(r) for r in spark.read.parquet(f"{out}/current").collect()] == found
     assert spark.read.parquet(f"{out}/checkpoint/choices").count() == 6
+
+
+def topic_file(spark, folder, number, rows):
+    """Add made-up messages (topic, partition, offset, JSON text) to ``folder`` as the files of one arrival."""
+    schema = SCHEMAS["topic_messages"]
+    rows = [(None, text.encode(), topic, partition, offset, DAY, 0) for topic, partition, offset, text in rows]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def review_text(number, rating, day=1, product="P1", category="Books"):
+    return (f'{{"review_id": {number}, "product_id": "{product}", "reviewer_id": "a", "category": "{category}", "rating": {rating}, '
+            f'"event_time": "2024-03-{day:02d}T10:00:00Z"}}')
+
+
+def test_warehouse_ingest_replaces_a_review_by_its_earlier_message(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    topic_file(spark, src, 1, [("reviews", 0, 5, review_text(1, 2, day=1)), ("reviews", 0, 6, review_text(2, 3, day=1))])
+    jobs.run_topic_to_warehouse(spark, src, out, "t_ingest")
+    topic_file(spark, src, 2, [("reviews", 0, 2, review_text(1, 4, day=2)), ("reviews", 0, 9, review_text(2, 5, day=3)), ("reviews", 0, 10, "{")])
+    found = jobs.run_topic_to_warehouse(spark, src, out, "t_ingest").select("review_id", "rating", "topic_offset", "review_date").collect()
+    assert sorted(map(tuple, found)) == [(1, 4.0, 2, dt.date(2024, 3, 2)), (2, 3.0, 6, dt.date(2024, 3, 1))]
+    rows = spark.read.schema(jobs.WAREHOUSE_SCHEMA).parquet(f"{out}/table")
+    assert sinks.smaller_rows(spark, rows, f"{out}/table", "review_id", ["topic_partition", "topic_offset"], "review_date",
+                              jobs.WAREHOUSE_SCHEMA).count() == 0
