@@ -128,3 +128,12 @@ def test_warehouse_ingest_replaces_a_review_by_its_earlier_message(spark, tmp_pa
     rows = spark.read.schema(jobs.WAREHOUSE_SCHEMA).parquet(f"{out}/table")
     assert sinks.smaller_rows(spark, rows, f"{out}/table", "review_id", ["topic_partition", "topic_offset"], "review_date",
                               jobs.WAREHOUSE_SCHEMA).count() == 0
+
+
+def test_alerts_name_products_with_enough_low_ratings(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    topic_file(spark, src, 1, [("reviews", 0, i, review_text(i, 1 + i % 2)) for i in range(4)])
+    assert jobs.run_low_rating_alerts(spark, src, out).count() == 0
+    topic_file(spark, src, 2, [("reviews", 0, 4, review_text(4, 2)), ("reviews", 0, 5, review_text(4, 2)), ("reviews", 0, 6, review_text(5, 1, day=2))])
+    found = jobs.run_low_rating_alerts(spark, src, out, files_per_batch=8).collect()
+    assert [(r["window_start"].day, r["product_id"], r["n_reviews"], r["avg_rating"]) for r in found] == [(1, "P1", 5, 1.6)]
