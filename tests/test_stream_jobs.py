@@ -137,3 +137,14 @@ def test_alerts_name_products_with_enough_low_ratings(spark, tmp_path):
     topic_file(spark, src, 2, [("reviews", 0, 4, review_text(4, 2)), ("reviews", 0, 5, review_text(4, 2)), ("reviews", 0, 6, review_text(5, 1, day=2))])
     found = jobs.run_low_rating_alerts(spark, src, out, files_per_batch=8).collect()
     assert [(r["window_start"].day, r["product_id"], r["n_reviews"], r["avg_rating"]) for r in found] == [(1, "P1", 5, 1.6)]
+
+
+def test_votes_meet_their_review_in_either_order(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    vote = '{{"vote_id": {}, "review_id": {}, "voter_id": "v", "helpful": true, "voted_at": "2024-{}T10:00:00Z"}}'
+    topic_file(spark, src, 1, [("reviews", 0, 1, review_text(1, 4)), ("review-votes", 0, 1, vote.format(1, 2, "03-02"))])
+    jobs.run_review_vote_join(spark, src, out)
+    topic_file(spark, src, 2, [("reviews", 0, 2, review_text(2, 3)), ("review-votes", 0, 2, vote.format(2, 1, "03-31")),
+                               ("review-votes", 0, 3, vote.format(3, 1, "04-01"))])
+    found = jobs.run_review_vote_join(spark, src, out, files_per_batch=8).collect()
+    assert sorted((r["vote_id"], r["review_id"], r["lag_hours"]) for r in found) == [(1, 2, 24.0), (2, 1, 720.0)]
