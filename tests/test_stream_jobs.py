@@ -148,3 +148,12 @@ def test_votes_meet_their_review_in_either_order(spark, tmp_path):
                                ("review-votes", 0, 3, vote.format(3, 1, "04-01"))])
     found = jobs.run_review_vote_join(spark, src, out, files_per_batch=8).collect()
     assert sorted((r["vote_id"], r["review_id"], r["lag_hours"]) for r in found) == [(1, 2, 24.0), (2, 1, 720.0)]
+
+
+def test_top_products_of_a_day_grow_with_later_files(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    topic_file(spark, src, 1, [("reviews", 0, i, review_text(i, 4, product=f"P{i % 4}")) for i in range(5)])
+    jobs.run_top_products_daily(spark, src, out)
+    topic_file(spark, src, 2, [("reviews", 0, i, review_text(i, 4, product="P3")) for i in (7, 8)])
+    found = jobs.run_top_products_daily(spark, src, out, files_per_batch=8).orderBy("rank").collect()
+    assert [(r["rank"], r["product_id"], r["n_reviews"]) for r in found] == [(1, "P3", 3), (2, "P0", 2), (3, "P1", 1)]
