@@ -157,3 +157,12 @@ def test_top_products_of_a_day_grow_with_later_files(spark, tmp_path):
     topic_file(spark, src, 2, [("reviews", 0, i, review_text(i, 4, product="P3")) for i in (7, 8)])
     found = jobs.run_top_products_daily(spark, src, out, files_per_batch=8).orderBy("rank").collect()
     assert [(r["rank"], r["product_id"], r["n_reviews"]) for r in found] == [(1, "P3", 3), (2, "P0", 2), (3, "P1", 1)]
+
+
+def test_topic_averages_take_the_smallest_offset_whenever_it_comes(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    topic_file(spark, src, 1, [("reviews", 1, 5, review_text(1, 2)), ("reviews", 0, 9, review_text(2, 4))])
+    jobs.run_topic_category_averages(spark, src, out)
+    topic_file(spark, src, 2, [("reviews", 0, 7, review_text(1, 5)), ("reviews", 1, 1, review_text(2, 1))])
+    assert [tuple(r) for r in jobs.run_topic_category_averages(spark, src, out).collect()] == [("Books", 2, 9.0, 4.5)]
+    assert spark.read.parquet(f"{out}/checkpoint/choices").count() == 4
