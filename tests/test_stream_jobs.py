@@ -166,3 +166,13 @@ def test_topic_averages_take_the_smallest_offset_whenever_it_comes(spark, tmp_pa
     topic_file(spark, src, 2, [("reviews", 0, 7, review_text(1, 5)), ("reviews", 1, 1, review_text(2, 1))])
     assert [tuple(r) for r in jobs.run_topic_category_averages(spark, src, out).collect()] == [("Books", 2, 9.0, 4.5)]
     assert spark.read.parquet(f"{out}/checkpoint/choices").count() == 4
+
+
+def test_votes_count_once_and_stay_in_a_current_table(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    vote = '{{"vote_id": {}, "review_id": 7, "voter_id": "{}", "helpful": {}}}'
+    topic_file(spark, src, 1, [("review-votes", 0, 5, vote.format(1, "a", "true")), ("review-votes", 0, 6, vote.format(2, "a", "true"))])
+    jobs.run_vote_counts(spark, src, out)
+    topic_file(spark, src, 2, [("review-votes", 0, 1, vote.format(1, "b", "false")), ("review-votes", 0, 8, vote.format(2, "c", "false"))])
+    assert [tuple(r) for r in jobs.run_vote_counts(spark, src, out).collect()] == [(7, 1, 1, 2)]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/current").collect()] == [(7, 1, 1, 2)]
