@@ -176,3 +176,12 @@ def test_votes_count_once_and_stay_in_a_current_table(spark, tmp_path):
     topic_file(spark, src, 2, [("review-votes", 0, 1, vote.format(1, "b", "false")), ("review-votes", 0, 8, vote.format(2, "c", "false"))])
     assert [tuple(r) for r in jobs.run_vote_counts(spark, src, out).collect()] == [(7, 1, 1, 2)]
     assert [tuple(r) for r in spark.read.parquet(f"{out}/current").collect()] == [(7, 1, 1, 2)]
+
+
+def test_sessions_take_several_files_as_one_batch(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # The second file lies 200 days behind the first. Read in one batch with it, it is not late.
+    arrive(spark, src, 1, [review(1, "a", 200 * 1440, 1)])
+    arrive(spark, src, 2, [review(2, "a", 0, 1)])
+    arrive(spark, src, 3, [review(3, "a", 10, 1)])
+    assert jobs.run_reviewer_sessions(spark, src, out, files_per_batch=3).count() == 2
