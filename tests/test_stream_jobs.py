@@ -185,3 +185,13 @@ def test_sessions_take_several_files_as_one_batch(spark, tmp_path):
     arrive(spark, src, 2, [review(2, "a", 0, 1)])
     arrive(spark, src, 3, [review(3, "a", 10, 1)])
     assert jobs.run_reviewer_sessions(spark, src, out, files_per_batch=3).count() == 2
+
+
+def test_enriched_messages_take_several_files_as_one_batch(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    products = spark.createDataFrame([("P1", "Brand", "Books", 2.5)], "product_id string, brand string, main_category string, price double")
+    for offset in range(3):
+        topic_file(spark, src, offset, [("reviews", 0, offset, review_text(1, 4)), ("reviews", 0, offset + 10, review_text(2, 4, product="P2"))])
+    found = jobs.run_enrich_products(spark, src, products, out, files_per_batch=3)
+    assert sorted((r["offset"], r["brand"]) for r in found.collect()) == [(0, "Brand"), (1, "Brand"), (2, "Brand")]
+    assert len(os.listdir(f"{out}/checkpoint/enriched/commits")) <= 4
