@@ -11,11 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.llm.tables import read, sampled_keys, words
+from reviewflow.llm.tables import broadcast_if_small, read, words
 
 SYMBOLS = "[#*$%&|<>]"
 BUCKETS = 1 << 14
-TRUSTED_DOCS = 20_000
 MIN_WORDS = 50
 # Texts scoring this many standard deviations under the trusted mean are rejected.
 DEVIATIONS = 4.0
@@ -67,20 +66,21 @@ def with_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``llr`` is the mean log-likelihood ratio of a text's hashed n-grams between two
     smoothed multinomials: one of trusted texts, one of the whole corpus. ``trusted``
-    has doc_id values of texts known to be good; ``TRUSTED_DOCS`` of them at most,
-    chosen by hash, make the target. A text is kept if it passes the base rules and
-    its ratio is at most ``DEVIATIONS`` standard deviations under the trusted mean.
-    Without trusted texts the base rules decide. Null and empty texts are not kept.
+    has doc_id values of texts known to be good; all of them make the target. A text is
+    kept if it passes the base rules and its ratio is at most ``DEVIATIONS`` standard
+    deviations under the trusted mean. Without trusted texts the base rules decide.
+    Null and empty texts are not kept.
     """
-    ids = F.broadcast(sampled_keys(trusted, "doc_id", TRUSTED_DOCS))
+    ids = broadcast_if_small(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct())
     source = docs.select("doc_id", words(F.col("text")).alias("_words"))
-    target = hashed_grams(source.join(ids, "doc_id")).select(F.lit(1.0).alias("label"), "_grams")
-    corpus = hashed_grams(source).select(F.lit(0.0).alias("label"), "_grams")
     judged = faults(docs)
-    if target.isEmpty():
+    if docs.select("doc_id").join(ids, "doc_id").isEmpty():
         return judged.drop("_words").withColumns({"llr": F.lit(0.0), "kept": ~F.col("base_failed")})
+    # A trusted text counts for both multinomials; its n-grams are hashed once.
+    labels = F.when(F.col("_trusted"), F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))
+    counted = hashed_grams(source.join(ids.withColumn("_trusted", F.lit(True)), "doc_id", "left"))
     model = NaiveBayes(featuresCol="_grams", rawPredictionCol="_raw", probabilityCol="", predictionCol="").fit(
-        corpus.unionByName(target))
+        counted.select(F.explode(labels).alias("label"), "_grams"))
     prior = float(model.pi[1] - model.pi[0])
 
     def scored(df: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from reviewflow.llm.mixing import mixed, mixed_documents
 from reviewflow.llm.quality import faults, with_quality
 from reviewflow.llm.token_counts import with_token_counts
@@ -46,6 +48,17 @@ def test_quality_prefers_trusted_words_and_takes_empty_tables(spark):
     assert with_quality(docs.limit(0), docs.limit(0).select("doc_id")).count() == 0
 
 
+def test_every_trusted_text_counts(spark):
+    # A single text has the word "rare": the one whose id has the greatest hash.
+    rare = spark.range(30_000).orderBy(F.xxhash64("id").desc()).first()["id"]
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"IF(id = {rare}, repeat('rare ', 60), 'plain words') AS text")
+    odd = docs.where(F.col("doc_id") == rare).select(F.lit(50_007).cast("long").alias("doc_id"), "text")
+
+    def ratio(trusted):
+        return with_quality(docs.union(odd), trusted).where("doc_id = 50007").first()["llr"]
+    assert ratio(docs) > ratio(docs.where(F.col("doc_id") != rare)) + 1
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 37 + 1), ["a", "b", "c", None][min(i % 11, 3)]) for i in range(3000)] + [(9000, None, "a"), (9001, "", "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
