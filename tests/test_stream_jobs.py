@@ -195,3 +195,17 @@ def test_enriched_messages_take_several_files_as_one_batch(spark, tmp_path):
     found = jobs.run_enrich_products(spark, src, products, out, files_per_batch=3)
     assert sorted((r["offset"], r["brand"]) for r in found.collect()) == [(0, "Brand"), (1, "Brand"), (2, "Brand")]
     assert len(os.listdir(f"{out}/checkpoint/enriched/commits")) <= 4
+
+
+def test_alerts_and_top_products_take_the_smallest_offset_whenever_it_comes(spark, tmp_path):
+    src = str(tmp_path / "in")
+    topic_file(spark, src, 1, [("reviews", 0, 10 + i, review_text(i, 1, product="P1")) for i in range(5)])
+    alerts, top = str(tmp_path / "alerts"), str(tmp_path / "top")
+    assert jobs.run_low_rating_alerts(spark, src, alerts).count() == 1
+    jobs.run_top_products_daily(spark, src, top)
+    # An earlier message says that review 0 is about another product.
+    topic_file(spark, src, 2, [("reviews", 0, 1, review_text(0, 1, product="P2"))])
+    assert jobs.run_low_rating_alerts(spark, src, alerts).count() == 0
+    assert [r["n_reviews"] for r in spark.read.parquet(f"{alerts}/alerts").collect()] == [5]
+    found = jobs.run_top_products_daily(spark, src, top).orderBy("rank").collect()
+    assert [(r["product_id"], r["n_reviews"]) for r in found] == [("P1", 4), ("P2", 1)]
