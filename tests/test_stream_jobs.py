@@ -209,3 +209,12 @@ def test_alerts_and_top_products_take_the_smallest_offset_whenever_it_comes(spar
     assert [r["n_reviews"] for r in spark.read.parquet(f"{alerts}/alerts").collect()] == [5]
     found = jobs.run_top_products_daily(spark, src, top).orderBy("rank").collect()
     assert [(r["product_id"], r["n_reviews"]) for r in found] == [("P1", 4), ("P2", 1)]
+
+
+def test_votes_meet_the_review_of_smallest_offset(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    vote = '{"vote_id": 1, "review_id": 1, "voter_id": "v", "helpful": true, "voted_at": "2024-03-02T10:00:00Z"}'
+    topic_file(spark, src, 1, [("reviews", 0, 5, review_text(1, 4)), ("review-votes", 0, 1, vote)])
+    assert [r["rating"] for r in jobs.run_review_vote_join(spark, src, out).collect()] == [4.0]
+    topic_file(spark, src, 2, [("reviews", 0, 2, review_text(1, 3))])
+    assert [r["rating"] for r in jobs.run_review_vote_join(spark, src, out).collect()] == [3.0]
