@@ -218,3 +218,12 @@ def test_votes_meet_the_review_of_smallest_offset(spark, tmp_path):
     assert [r["rating"] for r in jobs.run_review_vote_join(spark, src, out).collect()] == [4.0]
     topic_file(spark, src, 2, [("reviews", 0, 2, review_text(1, 3))])
     assert [r["rating"] for r in jobs.run_review_vote_join(spark, src, out).collect()] == [3.0]
+
+
+def test_warehouse_ingest_reads_messages_once_and_sets_rejects_aside(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    topic_file(spark, src, 1, [("reviews", 0, 1, review_text(1, 2)), ("reviews", 0, 2, "{"), ("reviews", 0, 3, review_text(2, 9))])
+    assert jobs.run_topic_to_warehouse(spark, src, out, "t_rejects").count() == 1
+    rejects = spark.read.parquet(f"{out}/quarantine").orderBy("offset").collect()
+    assert [(r["offset"], r["reason"]) for r in rejects] == [(2, "undecodable"), (3, "out_of_range")]
+    assert os.listdir(f"{out}/checkpoint") == ["table"]
