@@ -227,3 +227,12 @@ def test_warehouse_ingest_reads_messages_once_and_sets_rejects_aside(spark, tmp_
     rejects = spark.read.parquet(f"{out}/quarantine").orderBy("offset").collect()
     assert [(r["offset"], r["reason"]) for r in rejects] == [(2, "undecodable"), (3, "out_of_range")]
     assert os.listdir(f"{out}/checkpoint") == ["table"]
+
+
+def test_enriched_copies_of_a_later_file_count_once_without_a_state_store(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    products = spark.createDataFrame([("P1", "Brand", "Books", 2.5)], "product_id string, brand string, main_category string, price double")
+    for arrival in (1, 2):
+        topic_file(spark, src, arrival, [("reviews", 0, 7, review_text(1, 4))])
+        assert jobs.run_enrich_products(spark, src, products, out).count() == 1
+    assert not os.path.exists(f"{out}/checkpoint/enriched/state")
