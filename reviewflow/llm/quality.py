@@ -89,8 +89,11 @@ def with_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return (model.transform(hashed_grams(df)).withColumn("llr", (raw[1] - raw[0] - prior) / grams)
                 .drop("_words", "_grams", "_raw"))
 
-    good = scored(source.join(ids, "doc_id").where(F.size("_words") >= MIN_WORDS)).agg(
-        F.avg("llr").alias("mean"), F.stddev_pop("llr").alias("spread")).first()
+    # Joined first, so that only trusted texts are split into words.
+    good = docs.select("doc_id", "text").join(ids, "doc_id").select(words(F.col("text")).alias("_words"))
+    ratio = F.when(F.col("_long"), F.col("llr"))
+    good = scored(good.withColumn("_long", F.size("_words") >= MIN_WORDS)).agg(
+        F.avg(ratio).alias("mean"), F.stddev_pop(ratio).alias("spread")).first()
     least = (good["mean"] or 0.0) - DEVIATIONS * (good["spread"] or 0.0)
     return scored(judged).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= least))
 
