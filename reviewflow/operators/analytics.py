@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions import jsonfields as J
-from reviewflow.functions.text import norm_text, trim_ws, word_count, word_tokens
+from reviewflow.functions.text import norm_text, token_times, trim_ws, word_count, word_tokens
 from reviewflow.operators.ranking import global_rank, top_k_per_group
 from reviewflow.operators.reviews import rating_in_range
 from reviewflow.session import stored
@@ -420,11 +420,10 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def review_term_counts(reviews_with_text: DataFrame, k: int = 20) -> DataFrame:
     """Most frequent tokens per star (floor of rating), with how many reviews contain each."""
-    t = reviews_with_text.select("review_id", F.floor("rating").cast("int").alias("star"),
-                                 F.explode(word_tokens(norm_text(F.col("review_text")))).alias("token"))
-    # Per-review counts first: the partial aggregate folds a review's repeats before any shuffle.
-    per_review = t.groupBy("star", "review_id", "token").agg(F.count(F.lit(1)).alias("c"))
-    per = per_review.groupBy("star", "token").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_reviews"))
+    # A review's repeats are counted in its row, so that tasks only remember each star's different tokens.
+    per_review = reviews_with_text.select(F.floor("rating").cast("int").alias("star"),
+                                          F.inline(token_times(word_tokens(norm_text(F.col("review_text"))))))
+    per = per_review.groupBy("star", "token").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("n_reviews"))
     # Spark compares strings by their UTF-8 bytes, which is code-point order.
     order = [F.col("n").desc(), F.col("token").asc()]
     top = top_k_per_group(per, ["star"], order, k, salt_on=["token"])
