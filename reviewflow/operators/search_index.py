@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.functions.text import norm_text, word_tokens
+from reviewflow.functions.text import norm_text, token_times, word_tokens
 from reviewflow.operators.ranking import top_k_per_group
 from reviewflow.session import stored
 
 # BM25: how soon repeats of a word stop to count, and how far long texts are marked down.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+# As many as a task sorts in about 100 MB of memory.
+POSTINGS_PER_FILE = 1_000_000
 
 
 def build_index(reviews: DataFrame, folder: str) -> None:
@@ -27,11 +29,12 @@ def build_index(reviews: DataFrame, folder: str) -> None:
     spark = reviews.sparkSession
     texts = reviews.select("review_id", word_tokens(norm_text(F.col("review_text"))).alias("tokens"))
     texts = stored(texts.where("size(tokens) > 0"), "tokens")
-    words = texts.select("review_id", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
+    words = texts.select("review_id", F.size("tokens").alias("length"), F.inline(token_times(F.col("tokens"))))
     # Stored first: partitioning by range reads its input twice.
-    postings = stored(words.groupBy("token", "review_id", "length").agg(F.count("*").alias("times")), "postings")
+    postings = stored(words.select("token", "review_id", "length", "times"), "postings")
     order = ["token", "review_id"]
-    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{folder}/postings")
+    parts = postings.count() // POSTINGS_PER_FILE + 1
+    postings.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.parquet(f"{folder}/postings")
     index = spark.read.schema(postings.schema).parquet(f"{folder}/postings")
     index.groupBy("token").agg(F.count("*").alias("n_reviews")).write.parquet(f"{folder}/terms")
     texts.agg(F.count("*").alias("n_reviews"), F.avg(F.size("tokens")).alias("mean_length")).write.parquet(f"{folder}/totals")

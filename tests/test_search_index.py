@@ -5,6 +5,9 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from reviewflow.functions.text import token_times
 from reviewflow.operators.search_index import build_index, search
 
 
@@ -44,3 +47,10 @@ def test_index_of_no_texts(spark, tmp_path):
     folder = str(tmp_path / "index")
     build_index(spark.createDataFrame([(1, None)], "review_id long, review_text string"), folder)
     assert search(spark, folder, ["anything"]).collect() == []
+
+
+def test_postings_are_counted_without_a_shuffle(spark):
+    texts = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["c"])], "id int, tokens array<string>")
+    found = texts.select("id", F.inline(token_times(F.col("tokens"))))
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 1), (1, "b", 2), (4, "c", 1)]
+    assert "Exchange" not in found._jdf.queryExecution().toString()
