@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.minhash import shingles_udf, signature_udf
 from reviewflow.functions.text import norm_text, word_count
+from reviewflow.session import stored
 
 
 def shingle_sets(docs: DataFrame, text_col: str, id_col: str, k: int = 3, min_words: int = 30) -> DataFrame:
@@ -33,7 +34,8 @@ def near_duplicates(docs: DataFrame, text_col: str = "review_text", id_col: str
                     threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs (id_a < id_b) of texts whose shingle-set Jaccard similarity is at least ``threshold``."""
     sets = shingle_sets(docs, text_col, id_col)
-    sets = sets.withColumn("set_key", F.xxhash64(F.col("sh")))
+    # Stored, as the texts would be split and hashed again for each of the joins below.
+    sets = stored(sets.withColumn("set_key", F.xxhash64(F.col("sh"))), "shingle-sets")
     # One representative per distinct shingle set.
     reps = sets.groupBy("set_key").agg(F.first("sh").alias("sh"), F.size(F.first("sh")).alias("n"))
     sig = reps.withColumn("sig", signature_udf(bands * rows)(F.col("sh")))

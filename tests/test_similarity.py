@@ -36,3 +36,12 @@ def test_recall_and_precision(spark):
     assert len(set(got) & set(want)) >= 0.95 * len(want)
     for pair, s in got.items():
         assert pair in want and abs(s - want[pair]) <= 0.05
+
+
+def test_texts_are_split_once(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    df = spark.createDataFrame([(1, words), (2, words + " more")], "review_id long, review_text string")
+    found = near_duplicates(df)
+    assert [tuple(r)[:2] for r in found.collect()] == [(1, 2)]
+    # Only signatures are left to compute in Python.
+    assert "_sh(" not in found._jdf.queryExecution().toString()
