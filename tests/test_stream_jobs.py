@@ -236,3 +236,13 @@ def test_enriched_copies_of_a_later_file_count_once_without_a_state_store(spark,
         topic_file(spark, src, arrival, [("reviews", 0, 7, review_text(1, 4))])
         assert jobs.run_enrich_products(spark, src, products, out).count() == 1
     assert not os.path.exists(f"{out}/checkpoint/enriched/state")
+
+
+def test_daily_windows_drop_late_rows_without_a_state_store(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    arrive(spark, src, 1, [review(1, "a", 120 * 1440, 1)])
+    jobs.run_daily_window_ratings(spark, src, out)
+    # Exactly 120 days behind is in time, a minute more is late.
+    arrive(spark, src, 2, [review(2, "b", 0, 2), review(3, "c", -1, 2)])
+    assert sorted(r["n_reviews"] for r in jobs.run_daily_window_ratings(spark, src, out).collect()) == [1, 1]
+    assert not os.path.exists(f"{out}/checkpoint/windows/state")
