@@ -246,3 +246,13 @@ def test_daily_windows_drop_late_rows_without_a_state_store(spark, tmp_path):
     arrive(spark, src, 2, [review(2, "b", 0, 2), review(3, "c", -1, 2)])
     assert sorted(r["n_reviews"] for r in jobs.run_daily_window_ratings(spark, src, out).collect()) == [1, 1]
     assert not os.path.exists(f"{out}/checkpoint/windows/state")
+
+
+def test_sessions_remember_reviews_without_a_state_store(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    arrive(spark, src, 1, [review(1, "a", 0, 5, product="P5"), review(2, "a", 200 * 1440, 5)])
+    jobs.run_reviewer_sessions(spark, src, out)
+    arrive(spark, src, 2, [review(3, "a", 10, 6), review(2, "a", 200 * 1440, 4), review(4, "a", 200 * 1440 + 20, 6, product="P4")])
+    found = jobs.run_reviewer_sessions(spark, src, out).orderBy("session_start").collect()
+    assert [(r["n_reviews"], r["n_products"]) for r in found] == [(1, 1), (2, 2)]
+    assert not os.path.exists(f"{out}/checkpoint/sessions/state")
