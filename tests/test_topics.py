@@ -81,3 +81,11 @@ def test_messages_are_parsed_once(spark):
     # Once to tell whether the text is one value, and once for that value.
     print(plan)
     assert 1 <= plan.lower().count("parsejson") <= 2
+
+
+def test_decoding_some_fields_gives_the_same_values(spark, sf):
+    messages = read_table(spark, sf, "topic_messages").where("topic = 'reviews'")
+    some = T.decode_reviews(messages, ("review_id", "rating"))
+    assert some.columns == ["partition", "offset", "msg_key", "decode_ok", "review_id", "rating", "msg_timestamp"]
+    every = T.decode_reviews(messages).select(some.columns)
+    assert some.exceptAll(every).count() == 0 and some.count() == every.count()
